@@ -36,6 +36,8 @@ cleaned AS (
   SELECT date, latitude, longitude, {", ".join(_MEASURES)}, min(src_row) AS src_row
   FROM kept GROUP BY ALL)"""
 _BASE = f"WITH {_RAW},\n{_PARSED},\n{_CLEANED}"
+# Common table expressions ending in ``cleaned``, for reuse by other statements.
+CLEANED_CTES = _BASE
 
 
 def _rolling(col: str, n: int, how: str) -> str:
@@ -93,6 +95,8 @@ labeled AS (
 _FEATURE_COLUMNS = ("date, latitude, longitude, ALLSKY_SFC_SW_DWN, PRECTOTCORR, RH2M, T2M, T2M_7d_avg, "
                     "T2M_30d_avg, PRECTOTCORR_7d_sum, PRECTOTCORR_30d_sum, GDD, year, Cumulative_GDD_year")
 _LABELED = f"{_BASE},\n{_FEATURES},\n{_HELPERS}"
+# Common table expressions ending in ``labeled``, for reuse by other statements.
+LABELED_CTES = _LABELED
 
 NORMALIZE_DATES_SQL = f"""
 SELECT raw, {_DATE_OF_TEXT.replace("date,", "raw,").replace("(date,", "(raw,")} AS date

@@ -5,11 +5,15 @@ from __future__ import annotations
 
 import pytest
 
-from agroweather.plans import daily
+from agroweather.plans import daily, feed, scores
 from agroweather.plans.daily_sql import ORACLE_SQL as DAILY_SQL
+from agroweather.plans.feed_sql import ORACLE_SQL as FEED_SQL
+from agroweather.plans.scores_sql import ORACLE_SQL as SCORES_SQL
 from tests.conftest import assert_same_rows, duck, odd_dir, scale_dir
 
-CASES = [(daily, name, sql) for name, sql in DAILY_SQL.items()]
+CASES = ([(daily, name, sql) for name, sql in DAILY_SQL.items()]
+         + [(feed, name, sql) for name, sql in FEED_SQL.items()]
+         + [(scores, name, sql) for name, sql in SCORES_SQL.items()])
 DATASETS = ["sf0.01", "odd"]
 
 
