@@ -16,11 +16,15 @@ MIN_YEAR, MAX_YEAR = 1677, 2262
 
 _ISO = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 _COMPACT = r"^[0-9]{8}$"
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space removed from both ends of day text: space, tab, line feed,
+# carriage return, vertical tab and form feed.
+_EDGE_SPACE = " \t\n\r\u000b\u000c"
 
 
-def _in_year_range(d: Column) -> Column:
-    return F.when(F.year(d).between(MIN_YEAR, MAX_YEAR), d)
+def _year_text_in_range(text: Column) -> Column:
+    """The leading four digits name a year in 1677-2262 (text comparison of
+    four-digit strings is numeric comparison)."""
+    return F.substring(text, 1, 4).between(f"{MIN_YEAR:04d}", f"{MAX_YEAR:04d}")
 
 
 def normalize_dates(c: Column | str, data_type: T.DataType | None = None) -> Column:
@@ -30,14 +34,17 @@ def normalize_dates(c: Column | str, data_type: T.DataType | None = None) -> Col
     digit month and day) is tried, then exactly eight digits as ``YYYYMMDD``.
     Anything else, impossible dates and years outside 1677-2262 give null.
     A column that already holds dates or timestamps passes through as dates.
+
+    The expression is kept small on purpose: the optimizer copies it into any
+    filter on the result, where it is evaluated again.
     """
     col = F.col(c) if isinstance(c, str) else c
     if isinstance(data_type, (T.DateType, T.TimestampType, T.TimestampNTZType)):
         return F.to_date(col)
-    text = F.regexp_replace(col.cast("string"), _EDGE_SPACE, "")
+    text = F.btrim(col.cast("string"), F.lit(_EDGE_SPACE))
     iso = F.when(text.rlike(_ISO), F.try_to_date(text, "yyyy-M-d"))
     compact = F.when(text.rlike(_COMPACT), F.try_to_date(text, "yyyyMMdd"))
-    return _in_year_range(F.coalesce(iso, compact))
+    return F.when(_year_text_in_range(text), F.coalesce(iso, compact))
 
 
 def parse_compact_dates(c: Column | str) -> Column:
@@ -49,8 +56,8 @@ def parse_compact_dates(c: Column | str) -> Column:
     """
     col = (F.col(c) if isinstance(c, str) else c).cast("string")
     padded = F.when(F.length(col) < 8, F.lpad(col, 8, "0")).otherwise(col)
-    parsed = F.when(padded.rlike(_COMPACT), F.try_to_date(padded, "yyyyMMdd"))
-    return _in_year_range(parsed)
+    ok = padded.rlike(_COMPACT) & _year_text_in_range(padded)
+    return F.when(ok, F.try_to_date(padded, "yyyyMMdd"))
 
 
 def day_start_micros(d: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from agroweather.functions.dates import normalize_dates
 from agroweather.functions.numbers import finite_or_null, is_missing
-from agroweather.schemas import DAILY_COLUMNS, MEASURES, ORDER_COLUMNS
+from agroweather.schemas import DAILY_COLUMNS, HIDDEN_COLUMNS, MEASURES, ORDER_COLUMNS, SITE_HASH
 
 
 def _numeric(field: T.StructField) -> bool:
@@ -57,9 +57,7 @@ def distinct_rows(df: DataFrame, columns: Iterable[str] = DAILY_COLUMNS) -> Data
     """
     cols = list(columns)
     if all(c in df.columns for c in ORDER_COLUMNS):
-        first = F.min(F.struct(*[F.col(c) for c in ORDER_COLUMNS])).alias("_first")
-        out = df.groupBy(*cols).agg(first)
-        return out.select(*cols, *[F.col("_first")[c].alias(c) for c in ORDER_COLUMNS])
+        return df.groupBy(*cols).agg(*[F.min(c).alias(c) for c in ORDER_COLUMNS])
     return df.dropDuplicates(cols)
 
 
@@ -67,15 +65,27 @@ def clean_daily(raw: DataFrame) -> DataFrame:
     """Parse dates, drop rows with a missing value, then drop exact repeats.
 
     Infinities and fill codes are kept as values; rows with the same site and
-    date but different measures all stay.
+    date but different measures all stay.  Rows are hash-partitioned by site
+    before the repeats are dropped: equal rows share a site, so the drop needs
+    no further shuffle, and the per-site windows that follow reuse the same
+    partitioning.  (Exact repeats are rare, so a map-side combine before the
+    shuffle would save little.)
     """
     parsed = parse_daily_dates(raw) if isinstance(raw.schema["date"].dataType, T.StringType) else raw
-    return distinct_rows(drop_missing_rows(parsed))
+    kept = with_site_hash(drop_missing_rows(parsed)).repartition(SITE_HASH)
+    return distinct_rows(kept, [*DAILY_COLUMNS, SITE_HASH])
+
+
+def with_site_hash(df: DataFrame) -> DataFrame:
+    """Add ``site_hash``; -0.0 is hashed as 0.0 so equal coordinates agree."""
+    def norm(c: str):
+        return F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c))
+    return df.withColumn(SITE_HASH, F.xxhash64(norm("latitude"), norm("longitude")))
 
 
 def null_profile(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """Missing values (null or NaN) per column, one row per column in order."""
-    cols = list(columns) if columns is not None else [c for c in df.columns if c not in ORDER_COLUMNS]
+    cols = list(columns) if columns is not None else [c for c in df.columns if c not in HIDDEN_COLUMNS]
     counts = df.agg(*[F.count_if(_missing(df, c)).alias(f"m{i}") for i, c in enumerate(cols)])
     rows = ", ".join(f"'{c}', {i + 1}, m{i}" for i, c in enumerate(cols))
     return counts.selectExpr(f"stack({len(cols)}, {rows}) as (column_name, position, missing)")
@@ -96,7 +106,7 @@ def duplicate_count(df: DataFrame, columns: Iterable[str] = DAILY_COLUMNS) -> Da
 def table_profile(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """Columns in order with their SQL type, present (non-null, non-NaN) values,
     the row count and the column count, from one pass over the table."""
-    cols = list(columns) if columns is not None else [c for c in df.columns if c not in ORDER_COLUMNS]
+    cols = list(columns) if columns is not None else [c for c in df.columns if c not in HIDDEN_COLUMNS]
     aggs = [F.count(F.lit(1)).alias("rows")]
     aggs += [F.count_if(~_missing(df, c)).alias(f"p{i}") for i, c in enumerate(cols)]
     counts = df.agg(*aggs)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from agroweather.functions.agro import growing_degree_days, reference_et0, vapor_pressure_deficit
-from agroweather.schemas import ORDER_COLUMNS, SITE
+from agroweather.schemas import ORDER_COLUMNS, SITE, SITE_HASH
 
 DAILY_FEATURES = ["T2M_7d_avg", "T2M_30d_avg", "PRECTOTCORR_7d_sum", "PRECTOTCORR_30d_sum",
                   "GDD", "year", "Cumulative_GDD_year", "Cumulative_GDD"]
@@ -29,14 +29,19 @@ def _order_columns(df: DataFrame) -> list[str]:
     return ["year", "date", *extra]
 
 
+def site_partition(df: DataFrame) -> list[str]:
+    """Partition columns for per-site work: the site hash first when present."""
+    return [SITE_HASH, *SITE] if SITE_HASH in df.columns else list(SITE)
+
+
 def site_window(df: DataFrame) -> WindowSpec:
     """Rows of one site in series order."""
-    return Window.partitionBy(*SITE).orderBy(*_order_columns(df))
+    return Window.partitionBy(*site_partition(df)).orderBy(*_order_columns(df))
 
 
 def site_year_window(df: DataFrame) -> WindowSpec:
     """Rows of one site and calendar year in series order."""
-    return Window.partitionBy(*SITE, "year").orderBy(*_order_columns(df)[1:])
+    return Window.partitionBy(*site_partition(df), "year").orderBy(*_order_columns(df)[1:])
 
 
 def rolling(column: str | Column, rows: int, how: str, window: WindowSpec) -> Column:
@@ -105,4 +110,4 @@ def agro_indices(clean: DataFrame) -> DataFrame:
         growing_degree_days("T2M", finite_only=True).alias("GDD"),
         vapor_pressure_deficit("T2M", "RH2M").alias("VPD_kPa"),
         reference_et0("T2M", "ALLSKY_SFC_SW_DWN").alias("ET0_mm"),
-        *[c for c in ORDER_COLUMNS if c in clean.columns])
+        *[c for c in [*ORDER_COLUMNS, SITE_HASH] if c in clean.columns])

@@ -22,6 +22,7 @@ from agroweather.plans.documents import daily_from_documents
 from agroweather.schemas import (DAILY_COLUMNS, DAILY_READINGS_SCHEMA, POINT_DOCS_SCHEMA, SITE,
                                  WEATHER_FEED_SCHEMA)
 from agroweather.sources.sinks import write_table
+from agroweather.sources.tables import stored_order
 from agroweather.streaming.log import read_log, run_to_log, stream_source
 
 ORDERED_DAILY_SCHEMA = T.StructType(DAILY_READINGS_SCHEMA.fields + [
@@ -36,7 +37,8 @@ def _drain(spark: SparkSession, data_dir: str, table: str, schema: T.StructType,
     run_to_log(source, f"{out}/log", f"{out}/checkpoint", on_batch)
     full = T.StructType(schema.fields + ([T.StructField("src_file", T.StringType()),
                                           T.StructField("src_row", T.LongType())] if with_order else []))
-    return read_log(spark, f"{out}/log", full)
+    log = read_log(spark, f"{out}/log", full)
+    return stored_order(log, "src_file", "src_row") if with_order else log
 
 
 def stream_feed_arrivals(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -113,7 +115,8 @@ def stream_irrigation_alerts(spark: SparkSession, data_dir: str, out_dir: str |
     log_path = f"{out}/log"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        history = read_log(spark, log_path, ORDERED_DAILY_SCHEMA.add("batch_id", T.IntegerType()))
+        history = stored_order(read_log(spark, log_path, T.StructType(
+            ORDERED_DAILY_SCHEMA.fields + [T.StructField("batch_id", T.IntegerType())])), "src_file", "src_row")
         touched = batch.select(*SITE).where(F.col("latitude").isNotNull()).distinct()
         rows = history.join(touched, SITE, "left_semi")
         now = _alerts(rows.where(F.col("batch_id") <= batch_id).drop("batch_id"))

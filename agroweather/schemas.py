@@ -17,9 +17,18 @@ DAILY_COLUMNS = ["date", "latitude", "longitude", *MEASURES]
 # Numeric code the source writes for a missing value.
 FILL_VALUE = -999.0
 
-# Hidden columns that carry each row's position in the stored table, used to
+# Hidden column that carries each row's position in the stored table (file
+# rank in the high bits, row within the file in the low 40 bits), used to
 # order rows that share a site and date.
-ORDER_COLUMNS = ["src_file", "src_row"]
+ORDER_COLUMNS = ["src_order"]
+ORDER_COLUMN = "src_order"
+
+# Hidden 64-bit hash of a site's coordinates.  Per-site work partitions on it
+# first: a long key needs no floating-point normalisation, so one hash
+# partitioning of the cleaned rows serves the de-duplication and every
+# per-site window after it.
+SITE_HASH = "site_hash"
+HIDDEN_COLUMNS = [*ORDER_COLUMNS, SITE_HASH]
 
 LABELS = ["planting_window", "irrigation_flag"]
 
