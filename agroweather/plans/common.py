@@ -30,3 +30,17 @@ def labeled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def output_dir(spark: SparkSession, job: str, out_dir: str | None) -> str:
     return out_dir.rstrip("/") if out_dir else new_output_dir(spark, job)
+
+
+def materialize(df: DataFrame, job: str, name: str) -> DataFrame:
+    """Write ``df`` once under a fresh folder of the working folder and read it
+    back.
+
+    Used where one intermediate feeds several branches of a plan: the branches
+    then scan the written table instead of each re-running the plan that made
+    it, and the lineage is cut, so a lost executor costs a re-read, not a
+    recomputation.
+    """
+    path = f"{new_output_dir(df.sparkSession, job)}/{name}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -15,7 +15,7 @@ from agroweather.operators.metrics import exact_auc
 from agroweather.operators.models import (ForestParams, LogisticParams, class1_probability, class_counts,
                                           fit_candidate, both_classes)
 from agroweather.operators.scores import recommend
-from agroweather.plans.common import labeled, output_dir
+from agroweather.plans.common import labeled, materialize, output_dir
 from agroweather.plans.daily import LABELED_COLUMNS
 from agroweather.plans.documents import ingest_documents
 from agroweather.plans.scores import summarize_recommendations
@@ -78,9 +78,13 @@ def group_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calibration folds of the complete labeled rows.  The rows feed both the
+    per-site counts and the per-row ranks, so they are written once."""
     lab = labeled(spark, data_dir)
     feats = feature_columns(lab)
-    complete = matrix.complete_rows(matrix.training_frame(lab, feats), feats)
+    complete = materialize(matrix.complete_rows(matrix.training_frame(lab, feats), feats)
+                           .select(*KEY, *LABELS, *[c for c in ORDER_COLUMNS]),
+                           "stratified_folds", "complete_rows")
     return folds.stratified_folds(complete).select("label", *KEY, "class", "fold")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agroweather.operators import metrics, scores as ops
-from agroweather.plans.common import labeled, output_dir
+from agroweather.plans.common import labeled, materialize, output_dir
 from agroweather.schemas import KEY, SITE
 from agroweather.sources.sinks import write_sorted, write_table
 from agroweather.sources.tables import day_scores
@@ -137,7 +137,11 @@ def f1_at_threshold(spark: SparkSession, data_dir: str, threshold: float = 0.5)
 
 
 def score_backtest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.backtest_scores(_pairs(spark, data_dir, "date"))
+    """Expanding-year backtest of the stored scores.  The score-label pairs
+    feed the fold layout, the usability check and the per-fold metrics, so
+    they are written once and read by each."""
+    pairs = materialize(_pairs(spark, data_dir, "date"), "score_backtest_metrics", "pairs")
+    return metrics.backtest_scores(pairs)
 
 
 def select_model(spark: SparkSession, data_dir: str) -> DataFrame:
