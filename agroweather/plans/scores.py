@@ -124,11 +124,16 @@ def tune_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.exact_auc(_pairs(spark, data_dir), ["model", "label"])
+    """Exact AUC per model and label.  The pairs feed two branches of the AUC
+    plan (per-bucket running counts and bucket offsets), so they are written
+    once."""
+    pairs = materialize(_pairs(spark, data_dir), "roc_auc", "pairs")
+    return metrics.exact_auc(pairs, ["model", "label"])
 
 
 def roc_auc_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.exact_auc(_pairs(spark, data_dir, *SITE), ["model", "label", *SITE], buckets=64)
+    pairs = materialize(_pairs(spark, data_dir, *SITE), "roc_auc_by_site", "pairs")
+    return metrics.exact_auc(pairs, ["model", "label", *SITE], buckets=64)
 
 
 def f1_at_threshold(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
