@@ -200,6 +200,23 @@ def yearly_planting_season(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("first_day_of_year", F.dayofyear("first_date"))
 
 
+def planting_season_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site, how the planting season's opening day moves across years.
+
+    From the per-year seasons: the number of years with a season, the first
+    and last such year, the mean opening day of year, and the least-squares
+    slope of opening day on year (days per year; null with fewer than two
+    years).  A negative slope means the season opens earlier over time.
+    """
+    seasons = yearly_planting_season(spark, data_dir)
+    return seasons.groupBy(*SITE).agg(
+        F.count(F.lit(1)).alias("years"), F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.avg("first_day_of_year").alias("mean_first_day"),
+        F.regr_slope(F.col("first_day_of_year").cast("double"), F.col("year").cast("double"))
+        .alias("first_day_slope"))
+
+
 def monthly_label_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels_report.monthly_label_prevalence(labeled(spark, data_dir))
 

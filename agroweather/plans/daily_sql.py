@@ -188,6 +188,15 @@ SELECT latitude, longitude, year, min(date) AS first_date, max(date) AS last_dat
 FROM labeled WHERE planting_window = 1 GROUP BY latitude, longitude, year
 """
 
+PLANTING_SEASON_TREND_SQL = f"""{_LABELED},
+seasons AS (
+  SELECT latitude, longitude, year, CAST(dayofyear(min(date)) AS DOUBLE) AS first_day
+  FROM labeled WHERE planting_window = 1 GROUP BY latitude, longitude, year)
+SELECT latitude, longitude, count(*) AS years, min(year) AS first_year, max(year) AS last_year,
+       avg(first_day) AS mean_first_day, regr_slope(first_day, CAST(year AS DOUBLE)) AS first_day_slope
+FROM seasons GROUP BY latitude, longitude
+"""
+
 LABEL_TOTALS_SQL = f"""{_LABELED}
 SELECT count(*) AS rows, CAST(sum(planting_window) AS BIGINT) AS planting_positives,
        CAST(sum(irrigation_flag) AS BIGINT) AS irrigation_positives
@@ -261,6 +270,7 @@ ORACLE_SQL = {
     "site_planting_windows": SITE_PLANTING_WINDOWS_SQL,
     "irrigation_rule_summary": IRRIGATION_RULE_SUMMARY_SQL,
     "yearly_planting_season": YEARLY_PLANTING_SEASON_SQL,
+    "planting_season_trend": PLANTING_SEASON_TREND_SQL,
     "label_totals": LABEL_TOTALS_SQL,
     "label_crosstab_by_year": LABEL_CROSSTAB_BY_YEAR_SQL,
     "monthly_label_prevalence": MONTHLY_LABEL_PREVALENCE_SQL,
