@@ -103,10 +103,13 @@ def merge_into_daily(target: DataFrame, source_wide: DataFrame) -> DataFrame:
 def quality_report(feed: DataFrame, late_days: int = 7) -> DataFrame:
     """Per parameter: stored rows, distinct records, copies, and over distinct
     records the null, fill-code, badly dated and late counts."""
-    per_record = feed.groupBy("record_id").agg(
+    # Copies share every column, so grouping by (record_id, parameter) groups
+    # by record; the day is parsed first so the per-record buffers are all
+    # fixed-width and the step hash-aggregates.
+    per_record = with_feed_date(feed).groupBy("record_id", "parameter").agg(
         F.count(F.lit(1)).alias("copies"),
-        *[F.any_value(c).alias(c) for c in ["parameter", "day", "value", "received_at"]])
-    r = with_feed_date(per_record)
+        *[F.any_value(c).alias(c) for c in ["date", "value", "received_at"]])
+    r = per_record
     late_after = day_start_micros(F.col("date")) + F.lit(int(late_days) * 86_400_000_000)
     late = F.col("date").isNotNull() & (F.unix_micros("received_at") >= late_after)
     out = r.groupBy("parameter").agg(
