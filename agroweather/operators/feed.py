@@ -127,7 +127,9 @@ def quality_report(feed: DataFrame, late_days: int = 7) -> DataFrame:
 def revision_report(feed: DataFrame) -> DataFrame:
     """Per site: usable distinct records, keys, revised keys and the largest
     revision (largest minus smallest value of one key)."""
-    usable = dedupe_records(usable_records(feed))
+    # One row per usable record: copies share their key, so grouping by the
+    # record and its key keeps only a numeric buffer and hash-aggregates.
+    usable = usable_records(feed).groupBy("record_id", *FEED_KEY).agg(F.any_value("value").alias("value"))
     per_key = usable.groupBy(*FEED_KEY).agg(F.count(F.lit(1)).alias("n"),
                                              F.min("value").alias("lo"), F.max("value").alias("hi"))
     return per_key.groupBy(*SITE).agg(
