@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import os
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import compress, pairwise
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -15,7 +18,9 @@ from pyspark.sql import functions as F
 #: Sequences that a task keeps open at once.
 OPEN_SEQUENCES = 1024
 #: Words whose ids a task remembers; the memory starts afresh beyond it.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 800_000
+#: New words that the tokenizer gets in one call.
+WORDS_AT_ONCE = 500
 #: Documents are tokenised in groups of about this many characters.
 CHARS_AT_ONCE = 4_000_000
 
@@ -60,28 +65,48 @@ class OpenSequences:
 class WordTokenizer:
     """Token ids of texts, with the ids of each word worked out once.
 
-    For tokenizers that drop white space and never join words across it: the ids of
-    a text are those of its words in turn. ``model`` is the JSON text of a tokenizer
-    file.
+    For tokenizers that lower case, drop white space, and part letters from everything
+    else before they look for tokens in each part's bytes. Then the ids of a text are
+    those of its words in turn, a full stop or comma after a word can be set apart, and a
+    word of lower-case letters needs no cleaning or parting, which take most of the time.
+    ``model`` is the JSON text of a tokenizer file.
     """
 
     def __init__(self, model: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer, self.known = Tokenizer.from_str(model), {}
+        self.plain = Tokenizer.from_str(json.dumps(json.loads(model) | {"normalizer": None}))
+        self.plain.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
 
     def ids(self, texts: list[str | None]) -> list[bytes]:
         """Per text its ids as little-endian unsigned 32-bit numbers."""
-        split = [text.encode().split() if text else [] for text in texts]
+        split = [text.encode().lower().split() if text else [] for text in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {}
-        new = list(set().union(*split) - self.known.keys())
-        for at in range(0, len(new), 10_000):
-            words = new[at:at + 10_000]
-            coded = self.tokenizer.encode_batch([w.decode() for w in words], add_special_tokens=False)
-            self.known.update(zip(words, (np.array(c.ids, "<u4").tobytes() for c in coded), strict=True))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        self._learn({w for words in split for w in words if w not in self.known})
+        coded = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        for row, text in enumerate(texts):
+            if text and "<|" in text:  # may hold the name of a special token, whose case counts
+                coded[row] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return coded
+
+    def _learn(self, words: set[bytes]) -> None:
+        ended = {w for w in words if w[-1:] in b".," and w[-2:-1].isalnum()}
+        new = [w for w in {w[:-1] for w in ended} | (words - ended) | {b".", b","} if w not in self.known]
+        texts = [w.decode() for w in new]
+        simple = [t.isalpha() and t.islower() and is_normalized("NFC", t) for t in texts]
+        for tokenizer, chosen in ((self.plain, simple), (self.tokenizer, [not s for s in simple])):
+            keys, values = list(compress(new, chosen)), list(compress(texts, chosen))
+            for at in range(0, len(keys), WORDS_AT_ONCE):
+                some = keys[at:at + WORDS_AT_ONCE]
+                coded = tokenizer.encode(values[at:at + WORDS_AT_ONCE], is_pretokenized=True, add_special_tokens=False)
+                ids = np.array(coded.ids, "<u4").tobytes()
+                ends = (4 * np.searchsorted(np.array(coded.word_ids), np.arange(len(some) + 1))).tolist()
+                self.known.update(zip(some, (ids[a:b] for a, b in pairwise(ends)), strict=True))
+        self.known.update({w: self.known[w[:-1]] + self.known[w[-1:]] for w in ended})
 
 
 def pack_documents(docs: DataFrame, model: str, id_column: str = "doc_id", text_column: str = "text",
