@@ -6,6 +6,7 @@ import json
 import os
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import compress, pairwise
 from unicodedata import is_normalized
 
@@ -109,6 +110,12 @@ class WordTokenizer:
         self.known.update({w: self.known[w[:-1]] + self.known[w[-1:]] for w in ended})
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(model: str) -> WordTokenizer:
+    """One tokenizer for all tasks that a Python worker runs, so they share known words."""
+    return WordTokenizer(model)
+
+
 def pack_documents(docs: DataFrame, model: str, id_column: str = "doc_id", text_column: str = "text",
                    length: int = 4096, end_id: int = 1, most_open: int = OPEN_SEQUENCES) -> DataFrame:
     """Pack every document into sequences of at most ``length`` token ids.
@@ -128,7 +135,7 @@ def pack_documents(docs: DataFrame, model: str, id_column: str = "doc_id", text_
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = WordTokenizer(shared.value)
+        tokenizer = _tokenizer(shared.value)
         bins = OpenSequences(length, most_open, TaskContext.get().partitionId() << 36)
         for batch in batches:
             sizes = batch["text"].str.len().fillna(0).cumsum() // CHARS_AT_ONCE
