@@ -28,7 +28,8 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
         state = known.agg(F.count("*"), F.sum(F.xxhash64("node", "to") % 1_000_003),
                           F.sum(F.xxhash64("to", "node") % 1_000_033)).first()
         if state == before or not state[0]:
-            return known.select("node", F.col("to").alias("component"))
+            roots = known.select(F.col("to").alias("node"), "to").distinct()
+            return known.union(roots).select("node", F.col("to").alias("component"))
         before = state
         known = written(_to_smallest(_larger_to_smallest(known)), "component-links")
 
