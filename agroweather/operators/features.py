@@ -21,6 +21,21 @@ from agroweather.schemas import ORDER_COLUMNS, SITE, SITE_HASH
 
 DAILY_FEATURES = ["T2M_7d_avg", "T2M_30d_avg", "PRECTOTCORR_7d_sum", "PRECTOTCORR_30d_sum",
                   "GDD", "year", "Cumulative_GDD_year", "Cumulative_GDD"]
+#: Every rolling column of the library: the measure it reads, its rows, and mean or sum.
+WINDOW_MEASURES = {
+    "T2M_7d_avg": ("T2M", 7, "mean"),
+    "T2M_7d_avg_recalc": ("T2M", 7, "mean"),
+    "T2M_30d_avg": ("T2M", 30, "mean"),
+    "RH2M_7d_avg": ("RH2M", 7, "mean"),
+    "VPD_7d_avg": ("VPD_kPa", 7, "mean"),
+    "ALLSKY_7d_avg": ("ALLSKY_SFC_SW_DWN", 7, "mean"),
+    "Rain_3d_sum": ("PRECTOTCORR", 3, "sum"),
+    "PRECTOTCORR_7d_sum": ("PRECTOTCORR", 7, "sum"),
+    "PRECTOTCORR_7d_sum_recalc": ("PRECTOTCORR", 7, "sum"),
+    "Rain_14d_sum": ("PRECTOTCORR", 14, "sum"),
+    "PRECTOTCORR_30d_sum": ("PRECTOTCORR", 30, "sum"),
+    "ET0_7d_sum": ("ET0_mm", 7, "sum"),
+}
 EXTENDED_FEATURES = ["VPD_kPa", "ET0_mm", "Rain_14d_sum", "Rain_3d_sum", "ET0_7d_sum", "VPD_7d_avg"]
 
 
@@ -55,6 +70,12 @@ def rolling(column: str | Column, rows: int, how: str, window: WindowSpec) -> Co
     return agg.over(frame)
 
 
+def windowed(df: DataFrame, names: list[str]) -> dict[str, Column]:
+    """The rolling columns called ``names``, over each site's rows in series order."""
+    window = site_window(df)
+    return {name: rolling(*WINDOW_MEASURES[name], window) for name in names}
+
+
 def with_year(df: DataFrame) -> DataFrame:
     return df.withColumn("year", F.year("date")) if "year" not in df.columns else df
 
@@ -74,12 +95,8 @@ def daily_features(clean: DataFrame) -> DataFrame:
     """The cleaned daily table plus rolling temperature and rain windows,
     growing degree days and their per-year running total (15 columns)."""
     df = with_year(clean).withColumn("GDD", growing_degree_days("T2M"))
-    w = site_window(df)
     df = df.withColumns({
-        "T2M_7d_avg": rolling("T2M", 7, "mean", w),
-        "T2M_30d_avg": rolling("T2M", 30, "mean", w),
-        "PRECTOTCORR_7d_sum": rolling("PRECTOTCORR", 7, "sum", w),
-        "PRECTOTCORR_30d_sum": rolling("PRECTOTCORR", 30, "sum", w),
+        **windowed(df, ["T2M_7d_avg", "T2M_30d_avg", "PRECTOTCORR_7d_sum", "PRECTOTCORR_30d_sum"]),
         "Cumulative_GDD_year": cumulative_gdd(df),
     }).withColumn("Cumulative_GDD", F.col("Cumulative_GDD_year"))
     base = [c for c in clean.columns if c != "year"]
@@ -93,13 +110,7 @@ def extended_features(features: DataFrame) -> DataFrame:
         "VPD_kPa": vapor_pressure_deficit("T2M", "RH2M"),
         "ET0_mm": reference_et0("T2M", "ALLSKY_SFC_SW_DWN"),
     })
-    w = site_window(df)
-    return df.withColumns({
-        "Rain_14d_sum": rolling("PRECTOTCORR", 14, "sum", w),
-        "Rain_3d_sum": rolling("PRECTOTCORR", 3, "sum", w),
-        "ET0_7d_sum": rolling("ET0_mm", 7, "sum", w),
-        "VPD_7d_avg": rolling("VPD_kPa", 7, "mean", w),
-    })
+    return df.withColumns(windowed(df, ["Rain_14d_sum", "Rain_3d_sum", "ET0_7d_sum", "VPD_7d_avg"]))
 
 
 def agro_indices(clean: DataFrame) -> DataFrame:

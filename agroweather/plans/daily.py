@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from agroweather.functions.numbers import decimal_text
 from agroweather.operators import cleaning, labels_report
 from agroweather.operators.features import agro_indices
-from agroweather.operators.labels import ensure_label_helpers, label_days as label_rules
-from agroweather.operators.labels import site_quantile
 from agroweather.plans.common import cleaned, extended, features, labeled, output_dir
 from agroweather.schemas import DAILY_COLUMNS, MEASURES, SITE
 from agroweather.sources.sinks import write_sorted, write_table
@@ -224,7 +222,3 @@ def monthly_label_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_irrigation_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site, irrigation days with the shipped zero and with computed ET0."""
     return labels_report.compare_irrigation_variants(extended(spark, data_dir))
-
-
-__all__ = [name for name in dir() if not name.startswith("_")]
-del ensure_label_helpers, label_rules, site_quantile

@@ -3,6 +3,8 @@ the end-to-end refresh from downloaded documents to recommendations."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from agroweather.plans.daily import LABELED_COLUMNS
 from agroweather.plans.documents import ingest_documents
 from agroweather.plans.scores import summarize_recommendations
 from agroweather.schemas import DAILY_COLUMNS, KEY, LABELS, ORDER_COLUMNS
+from agroweather.session import work_root
 from agroweather.sources.sinks import write_sorted, write_table
 from agroweather.sources.tables import point_docs
 
@@ -187,7 +190,7 @@ def train_and_recommend(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def _calibrate(frame: DataFrame, feats: list[str], out: str, forest: ForestParams) -> DataFrame:
     complete = matrix.complete_rows(frame, feats)
-    layout = folds.stratified_folds(complete)
+    layout = write_table(folds.stratified_folds(complete), f"{out}/calibration_folds")
     key = [*KEY, *[c for c in ORDER_COLUMNS if c in complete.columns]]
     scored = complete
     for label, name, col in [("planting_window", "planting", "planting_cal"),
@@ -199,14 +202,21 @@ def _calibrate(frame: DataFrame, feats: list[str], out: str, forest: ForestParam
     return scored
 
 
+def saved_models_dir(spark: SparkSession, data_dir: str) -> str:
+    """Where the calibrated models of a data folder are published by default."""
+    name = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{work_root(spark)}/calibrated_models/{name}"
+
+
 def calibrate_classifiers(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                           forest: ForestParams = ForestParams()) -> DataFrame:
     """Fit, save and apply the calibrated ensembles on complete rows.
 
     Models are saved under ``out_dir/model_planting_calibrated`` and
-    ``out_dir/model_irrigation_calibrated``, replacing earlier ones.
+    ``out_dir/model_irrigation_calibrated``, replacing earlier ones. Without
+    ``out_dir`` that is the folder in which ``score_with_saved_models`` looks.
     """
-    out = output_dir(spark, "calibrate_classifiers", out_dir)
+    out = out_dir.rstrip("/") if out_dir else saved_models_dir(spark, data_dir)
     frame, feats = _frame(spark, data_dir, out)
     scored = _calibrate(frame, feats, out, forest)
     return write_table(scored.select(*KEY, "planting_cal", "irrigation_cal"), f"{out}/calibrated")
@@ -224,11 +234,14 @@ def score_saved(frame: DataFrame, feats: list[str], model_dir: str) -> DataFrame
 
 def score_with_saved_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Load the saved calibrated models from ``model_dir`` and score the
-    complete labeled rows.  Without ``model_dir`` the models are first built
-    and saved by ``calibrate_classifiers`` in a fresh folder, then loaded."""
+    complete labeled rows.
+
+    Without ``model_dir`` they are those that ``calibrate_classifiers`` last saved for
+    this data folder; only where it never ran does it run first."""
     if model_dir is None:
-        model_dir = output_dir(spark, "calibrate_classifiers", None)
-        calibrate_classifiers(spark, data_dir, model_dir)
+        model_dir = saved_models_dir(spark, data_dir)
+        if not _done(spark, f"{model_dir}/calibrated"):
+            calibrate_classifiers(spark, data_dir)
     lab = labeled(spark, data_dir)
     feats = feature_columns(lab)
     return score_saved(matrix.training_frame(lab, feats), feats, model_dir)
@@ -272,9 +285,3 @@ def refresh_recommendations_end_to_end(spark: SparkSession, data_dir: str, out_d
         write_table(summary, f"{out}/summary")
     return read(f"{out}/summary")
 
-
-__all__ = ["training_matrix", "impute_median", "approx_feature_medians", "standardize_features",
-           "class_weights", "year_folds", "usable_folds", "group_folds", "stratified_folds",
-           "logistic_model", "forest_model", "grouped_cv", "time_backtest", "fit_and_score",
-           "train_and_recommend", "calibrate_classifiers", "score_with_saved_models",
-           "refresh_recommendations_end_to_end", "exact_auc"]

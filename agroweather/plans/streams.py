@@ -7,7 +7,7 @@ already logged is neither lost nor counted twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,7 +22,7 @@ from agroweather.plans.documents import daily_from_documents
 from agroweather.schemas import (DAILY_COLUMNS, DAILY_READINGS_SCHEMA, POINT_DOCS_SCHEMA, SITE,
                                  WEATHER_FEED_SCHEMA)
 from agroweather.sources.sinks import write_table
-from agroweather.sources.tables import stored_order
+from agroweather.sources.tables import stored_order, table_path
 from agroweather.streaming.log import read_log, run_to_log, stream_source
 
 ORDERED_DAILY_SCHEMA = T.StructType(DAILY_READINGS_SCHEMA.fields + [
@@ -33,7 +33,7 @@ ROLLING_COLUMNS = ["date", "latitude", "longitude", "T2M", "PRECTOTCORR", "T2M_7
 
 def _drain(spark: SparkSession, data_dir: str, table: str, schema: T.StructType, out: str,
            max_files: int | None, with_order: bool = False, on_batch=None) -> DataFrame:
-    source = stream_source(spark, data_dir.rstrip("/"), f"{table}*.parquet", schema, max_files, with_order)
+    source = stream_source(spark, table_path(data_dir, table), schema, max_files, with_order)
     run_to_log(source, f"{out}/log", f"{out}/checkpoint", on_batch)
     full = T.StructType(schema.fields + ([T.StructField("src_file", T.StringType()),
                                           T.StructField("src_row", T.LongType())] if with_order else []))
@@ -129,6 +129,3 @@ def stream_irrigation_alerts(spark: SparkSession, data_dir: str, out_dir: str |
                   with_order=True, on_batch=publish).drop("batch_id")
     return write_table(_alerts(rows), f"{out}/alerts")
 
-
-__all__ = ["stream_feed_arrivals", "stream_feed_to_daily", "stream_document_ingest",
-           "stream_rolling_features", "stream_irrigation_alerts", "Window"]

@@ -97,7 +97,5 @@ TABLE_SCHEMAS = {
 DOC_ENVELOPE_SCHEMA = T.StructType([
     T.StructField("geometry", T.StructType([T.StructField("coordinates", T.StringType())])),
     T.StructField("properties", T.StructType([T.StructField("parameter", T.StringType())])),
-    T.StructField("_corrupt_record", T.StringType()),
 ])
 COORDINATES_SCHEMA = T.ArrayType(T.DoubleType())
-PARAMETER_SCHEMA = T.MapType(T.StringType(), T.MapType(T.StringType(), T.DoubleType()))

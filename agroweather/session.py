@@ -38,13 +38,17 @@ def work_root(spark: SparkSession) -> str:
 
     Taken from ``spark.agroweather.workDir`` when set, else from the cluster's
     ``spark.checkpoint.dir`` (a shared folder on a real cluster), else from the
-    SQL warehouse folder.
+    SQL warehouse folder of a session that runs on one machine. On a cluster that
+    folder may be local to each machine, so one of the settings is needed there.
     """
     conf = spark.conf
     for key in (WORK_DIR_CONF, "spark.checkpoint.dir"):
         value = conf.get(key, None)
         if value:
             return value.rstrip("/")
+    master = spark.sparkContext.master
+    if not (master == "local" or master.startswith("local[")):
+        raise ValueError(f"set {WORK_DIR_CONF} or spark.checkpoint.dir to a folder that all executors share")
     warehouse = conf.get("spark.sql.warehouse.dir", "spark-warehouse")
     return warehouse.rstrip("/") + "/agroweather_work"
 

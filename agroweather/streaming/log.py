@@ -17,14 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def stream_source(spark: SparkSession, folder: str, pattern: str, schema: T.StructType,
+def stream_source(spark: SparkSession, path: str, schema: T.StructType,
                   max_files_per_trigger: int | None = None, with_order: bool = False) -> DataFrame:
-    """A file stream over the Parquet files in ``folder`` whose names match
-    ``pattern``, picked up as they land."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """A file stream over a Parquet table: one file, or a folder whose files are
+    picked up as they land."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    df = reader.parquet(folder)
+    # Streams take a folder or a pattern; this pattern matches ``path`` alone, a file too.
+    df = reader.parquet(f"{path[:-1]}[{path[-1]}]")
     if with_order:
         df = df.select("*", F.col("_metadata.file_path").alias("src_file"),
                        F.col("_metadata.row_index").alias("src_row"))

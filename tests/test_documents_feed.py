@@ -7,7 +7,7 @@ import datetime as dt
 from agroweather.operators import documents as docs_ops
 from agroweather.operators import feed as feed_ops
 from agroweather.plans import documents, feed
-from tests.helpers import write_tables
+from tests.helpers import frame, write_tables
 
 T0 = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -115,3 +115,19 @@ def test_busiest_sites_share(spark):
     rows = feed.busiest_feed_sites(spark, d).collect()
     assert [(r["rank"], r.latitude, r.records) for r in rows] == [(1, 40.0, 6), (2, 1.0, 1)]
     assert abs(rows[0].share - 6 / 7) < 1e-12
+
+
+def test_only_whole_documents_are_read_and_bad_values_cost_themselves(spark):
+    # Bodies made up for the test, some of them broken on purpose.
+    good = ('{"geometry":{"coordinates":[1.5,2.5,3]},"properties":{"parameter":'
+            '{"T2M":{"20200101":1.5,"20200102":"x"},"RH2M":{"20200101":-999.0}}}}')
+    bodies = {1: good, 2: f"\n {good}\r\n", 3: good + good, 4: good + " oops {}", 5: good[:50], 6: good + "}",
+              7: None, 8: good.replace('{"20200101":-999.0}', "5")}
+    docs = frame(spark, [(k, "f", None, b) for k, b in bodies.items()],
+                 "doc_id long, file_name string, fetched_at timestamp, body string")
+    parsed = docs_ops.parse_documents(docs)
+    assert {r.doc_id: r.reason for r in docs_ops.rejected(parsed).collect()} == dict.fromkeys((3, 4, 5, 6, 7), "unparseable")
+    long = docs_ops.flatten(docs_ops.valid(parsed)).collect()
+    assert sorted((r.variable, r.value) for r in long if r.doc_id == 2 and r.value is not None) == [
+        ("RH2M", -999.0), ("T2M", 1.5)]
+    assert len([r for r in long if r.doc_id == 1]) == 3 and len([r for r in long if r.doc_id == 8]) == 2

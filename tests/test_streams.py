@@ -14,8 +14,9 @@ from tests.conftest import assert_same_rows, scale_dir
 
 
 def _split_copy(spark, src_dir: str, table: str, parts: int) -> str:
-    """Copy one table into a new folder as ``parts`` files, in stored order."""
+    """Copy one table into a new folder of ``parts`` files, in stored order."""
     folder = tempfile.mkdtemp(prefix="agroweather-stream-")
+    os.makedirs(f"{folder}/{table}.parquet")
     df = spark.read.parquet(f"{src_dir}/{table}.parquet")
     rows = df.collect()
     step = (len(rows) + parts - 1) // parts
@@ -23,7 +24,7 @@ def _split_copy(spark, src_dir: str, table: str, parts: int) -> str:
         chunk = rows[i * step:(i + 1) * step]
         spark.createDataFrame(chunk, df.schema).coalesce(1).write.parquet(f"{folder}/_stage{i}")
         part = [f for f in os.listdir(f"{folder}/_stage{i}") if f.endswith(".parquet")][0]
-        shutil.copy(f"{folder}/_stage{i}/{part}", f"{folder}/{table}-{i:03d}.parquet")
+        shutil.copy(f"{folder}/_stage{i}/{part}", f"{folder}/{table}.parquet/part-{i:03d}.parquet")
     return folder
 
 
@@ -32,7 +33,7 @@ def test_feed_to_daily_resumes_and_matches_batch(spark):
     folder = _split_copy(spark, src, "weather_feed", 3)
     out = tempfile.mkdtemp(prefix="agroweather-stream-out-")
     # First run sees only the first two files (the third is held back).
-    held = f"{folder}/weather_feed-002.parquet"
+    held = f"{folder}/weather_feed.parquet/part-002.parquet"
     shutil.move(held, f"{folder}/held.bin")
     streams.stream_feed_to_daily(spark, folder, out, max_files_per_trigger=1)
     shutil.move(f"{folder}/held.bin", held)
