@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from agroweather.functions.dates import day_start_micros, parse_compact_dates
-from agroweather.schemas import FILL_VALUE, KEY, MEASURES, SITE
+from agroweather.schemas import FILL_VALUE, KEY, MEASURES, ORDER_COLUMNS, SITE
 
 FEED_KEY = [*SITE, "date", "parameter"]
 
@@ -82,10 +82,12 @@ def merge_into_daily(target: DataFrame, source_wide: DataFrame) -> DataFrame:
     """Upsert: source values replace matching target measures; source days the
     target lacks become new rows.
 
+    Hidden columns of the target, such as its stored order, are kept.
     One full outer join on the key; ``origin`` is ``daily`` (untouched),
     ``merged`` (at least one measure replaced) or ``feed`` (new row).
     """
-    t = target.select(*KEY, *[F.col(m).alias(f"_t_{m}") for m in MEASURES], F.lit(True).alias("_t"))
+    hidden = [c for c in ORDER_COLUMNS if c in target.columns]
+    t = target.select(*KEY, *hidden, *[F.col(m).alias(f"_t_{m}") for m in MEASURES], F.lit(True).alias("_t"))
     s = source_wide.select(*KEY, *[F.col(m).alias(f"_s_{m}") for m in MEASURES], F.lit(True).alias("_s"))
     j = t.join(s, KEY, "full_outer")
     replaced = None
@@ -97,7 +99,7 @@ def merge_into_daily(target: DataFrame, source_wide: DataFrame) -> DataFrame:
               .otherwise(F.lit("daily")))
     values = [F.when(F.col(f"_s_{m}").isNotNull(), F.col(f"_s_{m}")).otherwise(F.col(f"_t_{m}")).alias(m)
               for m in MEASURES]
-    return j.select(*KEY, *values, origin.alias("origin"))
+    return j.select(*KEY, *values, origin.alias("origin"), *hidden)
 
 
 def quality_report(feed: DataFrame, late_days: int = 7) -> DataFrame:
@@ -163,3 +165,52 @@ def approx_distinct_keys(feed: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct(site, rsd).alias("sites_approx"),
         F.approx_count_distinct(site_day, rsd).alias("site_days_approx"))
+
+
+def latency_by_site(feed: DataFrame) -> DataFrame:
+    """Per site, how many days after midnight of their day the distinct records arrive.
+
+    Percentiles are delays that occur: the least one that the given share of the records
+    doesn't exceed. Records are counted per delay; running counts are taken per minute of
+    delay and then inside each minute, so that no task holds all records of a busy site.
+    """
+    micros = F.unix_micros("received_at") - day_start_micros(F.col("date"))
+    delays = with_feed_date(feed).where(F.col("date").isNotNull()) \
+        .select("record_id", *SITE, micros.alias("delay")).distinct() \
+        .groupBy(*SITE, "delay").agg(F.count(F.lit(1)).alias("n")) \
+        .withColumn("minute", F.floor(F.col("delay") / 60_000_000))
+    site = Window.partitionBy(*SITE)
+    minutes = delays.groupBy(*SITE, "minute").agg(F.sum("n").alias("_in")).select(
+        *SITE, "minute", (F.sum("_in").over(site.orderBy("minute")) - F.col("_in")).alias("before"),
+        F.sum("_in").over(site).alias("records"))
+    inside = F.sum("n").over(Window.partitionBy(*SITE, "minute").orderBy("delay"))
+    placed = delays.join(minutes, [*SITE, "minute"]).withColumn("upto", F.col("before") + inside)
+
+    def days(delay: Column) -> Column:
+        return delay / F.lit(86_400_000_000.0)
+
+    def least(percent: int) -> Column:
+        return days(F.min(F.when(F.col("upto") * 100 >= F.col("records") * percent, F.col("delay"))))
+
+    return placed.groupBy(*SITE).agg(
+        F.max("records").alias("records"), days(F.min("delay")).alias("min_days"),
+        least(50).alias("median_days"), least(90).alias("p90_days"), least(99).alias("p99_days"),
+        days(F.max("delay")).alias("max_days"))
+
+
+def reading_history(feed: DataFrame) -> DataFrame:
+    """Per site, date and parameter: when its latest value arrived, and ``changes``, the
+    moments at which the value then known became, or ceased to be, the latest one.
+
+    Only those moments are gathered, not every delivery.
+    """
+    arrivals = Window.partitionBy(*FEED_KEY).orderBy("received_at", "record_id")
+    whole = arrivals.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    records = usable_records(feed).select(
+        *FEED_KEY, "received_at", "record_id", F.last("received_at").over(whole).alias("_last"),
+        (F.col("value") == F.last("value").over(whole)).alias("is_final"))
+    before = F.coalesce(F.lag("is_final").over(arrivals), F.lit(False))
+    turns = records.withColumn("_turns", F.col("is_final") != before).where("_turns")
+    return turns.groupBy(*FEED_KEY).agg(
+        F.max("_last").alias("received_at"),
+        F.collect_list(F.struct("received_at", "record_id", "is_final")).alias("changes"))

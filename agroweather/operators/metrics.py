@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from agroweather.schemas import SITE
-
 # Action thresholds scanned when tuning: 0.30 to 0.80 in 26 steps, each
 # computed as 0.3 + i * 0.02 in double arithmetic.
 THRESHOLD_STEPS = 26
@@ -49,6 +47,11 @@ def f1_expr() -> Column:
     return F.when(den > 0, (2 * F.col("tp")).cast("double") / den).otherwise(F.lit(0.0))
 
 
+def thresholds_passed(prob: Column) -> Column:
+    """How many of the action thresholds a probability reaches; 0 for null and NaN."""
+    return sum(F.when(_valid(prob) & (prob >= F.lit(t)), F.lit(1)).otherwise(F.lit(0)) for t in THRESHOLDS)
+
+
 def threshold_curve(pairs: DataFrame, groups: list[str] | None = None) -> DataFrame:
     """Confusion counts and F1 at each of the 26 thresholds per group.
 
@@ -57,10 +60,7 @@ def threshold_curve(pairs: DataFrame, groups: list[str] | None = None) -> DataFr
     number, class) are then spread over the 26 steps on the small aggregate.
     """
     groups = groups or ["model", "label"]
-    prob = F.col("prob")
-    passed = sum(F.when(_valid(prob) & (prob >= F.lit(t)), F.lit(1)).otherwise(F.lit(0))
-                 for t in THRESHOLDS)
-    counts = pairs.withColumn("k", passed).groupBy(*groups, "k").agg(
+    counts = pairs.withColumn("k", thresholds_passed(F.col("prob"))).groupBy(*groups, "k").agg(
         F.count_if(F.col("y") == 1).alias("pos"), F.count_if(F.col("y") == 0).alias("neg"))
     steps = counts.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(THRESHOLD_STEPS - 1))))
     above = F.col("k") > F.col("step")
@@ -200,6 +200,54 @@ def select_best(metrics: DataFrame, by: str = "label", preferred: str = "logreg"
     return out.select(by, F.col("_b.model").alias("model"), F.col("_b.auc_mean").alias("auc_mean"))
 
 
+def threshold_counts(pairs: DataFrame, fixed: float = 0.60) -> DataFrame:
+    """Rows per model, label, year, class, number of thresholds passed and whether
+    ``fixed`` is reached: all that a backtest of thresholds needs, in a small table."""
+    at_fixed = _valid(F.col("prob")) & (F.col("prob") >= F.lit(fixed))
+    return pairs.groupBy("model", "label", F.year("date").alias("year"), "y",
+                         thresholds_passed(F.col("prob")).alias("k"),
+                         at_fixed.alias("at_fixed")).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def tuned_threshold_backtest(counts: DataFrame, n_test_years: int = 2, min_years_train: int = 2) -> DataFrame:
+    """Per used fold, the threshold with the best F1 on its training years, and the F1 that
+    this and the fixed threshold reach on its test years. ``counts``: see ``threshold_counts``."""
+    folds = expanding_year_folds(counts.select("model", "year").distinct(), ["model"], n_test_years, min_years_train)
+    used = fold_usability(counts, folds, ["model"]).where("usable").select("model", "label", "fold")
+    groups = ["model", "label", "fold"]
+    sides = counts.join(folds, ["model", "year"]).join(used, groups)
+
+    def f1_where(acts: Column) -> list[Column]:
+        def rows(condition: Column) -> Column:
+            return F.sum(F.when(condition, F.col("rows")).otherwise(0))
+        return [rows(acts & (F.col("y") == 1)).alias("tp"), rows(acts & (F.col("y") == 0)).alias("fp"),
+                rows(~acts & (F.col("y") == 1)).alias("fn")]
+
+    steps = sides.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(THRESHOLD_STEPS - 1)))) \
+        .groupBy(*groups, "role", "step").agg(*f1_where(F.col("k") > F.col("step"))).withColumn("f1", f1_expr())
+    best = steps.where("role = 'train'").groupBy(*groups).agg(
+        F.min_by("step", F.struct(-F.col("f1"), F.col("step"))).alias("step"))
+    tuned = steps.where("role = 'test'").join(best, [*groups, "step"]).select(
+        *groups, F.element_at(F.array(*[F.lit(t) for t in THRESHOLDS]), F.col("step") + 1).alias("threshold"),
+        F.col("f1").alias("f1_tuned"))
+    fixed = sides.where("role = 'test'").groupBy(*groups).agg(
+        F.min("year").cast("int").alias("first_test_year"), F.sum("rows").alias("test_rows"),
+        *f1_where(F.col("at_fixed"))).withColumn("f1_fixed", f1_expr())
+    return tuned.join(fixed, groups).select("model", "label", "first_test_year", "threshold", "test_rows",
+                                            "f1_tuned", "f1_fixed")
+
+
+def reliability(pairs: DataFrame, bands: int = 10) -> DataFrame:
+    """Per model, label and band of equal width: mean probability, observed frequency of
+    the label and mean squared error. Probabilities outside 0 to 1 are left out."""
+    prob = F.col("prob")
+    band = sum((prob >= F.lit(b / bands)).cast("int") for b in range(1, bands))
+    return pairs.where(prob.between(0.0, 1.0)).groupBy("model", "label", band.alias("band")).agg(
+        F.count(F.lit(1)).alias("rows"), F.avg("prob").alias("mean_prob"),
+        F.avg(F.col("y").cast("double")).alias("observed"),
+        F.avg((prob - F.col("y")) * (prob - F.col("y"))).alias("squared_error"))
+
+
 def isotonic_maps(pairs: DataFrame, groups: list[str] | None = None) -> DataFrame:
     """Non-decreasing least-squares map from probability to label frequency.
 
@@ -231,8 +279,3 @@ def isotonic_maps(pairs: DataFrame, groups: list[str] | None = None) -> DataFram
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-__all__ = ["THRESHOLDS", "score_label_pairs", "confusion", "threshold_curve", "best_threshold",
-           "exact_auc", "expanding_year_folds", "fold_usability", "fold_summary",
-           "backtest_scores", "select_best", "isotonic_maps", "SITE"]

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from agroweather.functions.numbers import decimal_text
 from agroweather.operators import cleaning, labels_report
+from agroweather.operators.documents import grid_sites
 from agroweather.operators.features import agro_indices
-from agroweather.plans.common import cleaned, extended, features, labeled, output_dir
+from agroweather.operators.series import complete_series, own_values
+from agroweather.plans.common import cleaned, extended, features, labeled, materialize, output_dir
 from agroweather.schemas import DAILY_COLUMNS, MEASURES, SITE
 from agroweather.sources.sinks import write_sorted, write_table
-from agroweather.sources.tables import daily_readings
+from agroweather.sources.tables import daily_readings, site_grids
 
 FEATURE_COLUMNS = [*DAILY_COLUMNS, "T2M_7d_avg", "T2M_30d_avg", "PRECTOTCORR_7d_sum",
                    "PRECTOTCORR_30d_sum", "GDD", "year", "Cumulative_GDD_year", "Cumulative_GDD"]
@@ -222,3 +224,11 @@ def monthly_label_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_irrigation_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site, irrigation days with the shipped zero and with computed ET0."""
     return labels_report.compare_irrigation_variants(extended(spark, data_dir))
+
+
+def complete_daily_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish a daily series without gaps per site, so that seven rows are seven days;
+    missing measures come from the other sites of the site's grids."""
+    out = output_dir(spark, "complete_daily_series", out_dir)
+    own = materialize(own_values(_parsed(spark, data_dir)), "complete_daily_series", "own_values")
+    return write_table(complete_series(own, grid_sites(site_grids(spark, data_dir))), f"{out}/daily")

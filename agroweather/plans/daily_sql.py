@@ -254,7 +254,33 @@ SELECT count(*) AS rows, (SELECT count(*) FROM (SELECT DISTINCT latitude, longit
 FROM labeled
 """
 
+_USABLE_VALUE = "isfinite({0}) AND {0} <> -999.0"
+COMPLETE_DAILY_SERIES_SQL = f"""WITH {_RAW},
+{_PARSED},
+own AS (
+  SELECT date, latitude, longitude,
+    {", ".join(f"avg(DISTINCT {m}) FILTER (WHERE {_USABLE_VALUE.format(m)}) AS {m}" for m in _MEASURES)}
+  FROM parsed_dates WHERE date IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY ALL),
+sites AS (
+  SELECT DISTINCT grid_id, latitude, longitude
+  FROM (SELECT grid_id, unnest(latitudes) AS latitude, longitudes FROM site_grids), unnest(longitudes) AS l(longitude)),
+neighbours AS (
+  SELECT DISTINCT a.latitude, a.longitude, b.latitude AS other_latitude, b.longitude AS other_longitude
+  FROM sites a JOIN sites b ON a.grid_id = b.grid_id AND (a.latitude, a.longitude) <> (b.latitude, b.longitude)),
+days AS (
+  SELECT latitude, longitude, CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date
+  FROM own GROUP BY latitude, longitude),
+fills AS (
+  SELECT n.latitude, n.longitude, o.date, {", ".join(f"avg(o.{m}) AS f_{m}" for m in _MEASURES)}
+  FROM neighbours n JOIN own o ON o.latitude = n.other_latitude AND o.longitude = n.other_longitude GROUP BY ALL)
+SELECT date, latitude, longitude, {", ".join(f"coalesce(o.{m}, f_{m}) AS {m}" for m in _MEASURES)},
+       CAST({" + ".join(f"(o.{m} IS NULL AND f_{m} IS NOT NULL)::INTEGER" for m in _MEASURES)} AS INTEGER) AS filled,
+       CAST({" + ".join(f"(o.{m} IS NULL AND f_{m} IS NULL)::INTEGER" for m in _MEASURES)} AS INTEGER) AS missing
+FROM days LEFT JOIN own o USING (latitude, longitude, date) LEFT JOIN fills USING (latitude, longitude, date)
+"""
+
 ORACLE_SQL = {
+    "complete_daily_series": COMPLETE_DAILY_SERIES_SQL,
     "normalize_dates": NORMALIZE_DATES_SQL,
     "nonfinite_to_null": NONFINITE_TO_NULL_SQL,
     "null_profile": NULL_PROFILE_SQL,

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agroweather.operators import feed as ops
+from agroweather.operators.cleaning import clean_daily
+from agroweather.operators.features import daily_features
+from agroweather.operators.labels import label_changes, label_days
 from agroweather.plans.common import cleaned, output_dir
-from agroweather.schemas import DAILY_COLUMNS, KEY
-from agroweather.sources.sinks import write_sorted
+from agroweather.schemas import DAILY_COLUMNS, ORDER_COLUMNS
+from agroweather.sources.sinks import write_sorted, write_table
 from agroweather.sources.tables import weather_feed
 
 MERGED_COLUMNS = [*DAILY_COLUMNS, "origin"]
@@ -61,6 +64,23 @@ def approx_distinct_feed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.approx_distinct_keys(weather_feed(spark, data_dir))
 
 
-__all__ = ["dedupe_feed_records", "parse_compact_dates", "latest_feed_values", "pivot_feed_daily",
-           "merge_feed_into_daily", "feed_quality_report", "revision_report",
-           "busiest_feed_sites", "approx_distinct_feed_keys", "KEY"]
+def feed_latency_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site, how long after their day observations arrive."""
+    return ops.latency_by_site(weather_feed(spark, data_dir))
+
+
+def nightly_feed_update(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the feed into the daily table, rebuild features and labels, and list the
+    site-days that came, went or changed a label.
+
+    Publishes ``merged``, ``features`` and ``labeled`` under ``out_dir``; the result is
+    the table ``changes`` there.
+    """
+    out = output_dir(spark, "nightly_feed_update", out_dir)
+    daily = cleaned(spark, data_dir)
+    merged = write_table(ops.merge_into_daily(daily.select(*DAILY_COLUMNS, *ORDER_COLUMNS),
+                                              ops.latest_daily(weather_feed(spark, data_dir))), f"{out}/merged")
+    built = write_table(daily_features(clean_daily(merged)), f"{out}/features")
+    after = write_table(label_days(built), f"{out}/labeled")
+    before = label_days(daily_features(daily))
+    return write_table(label_changes(before, after), f"{out}/changes")

@@ -15,6 +15,8 @@ _DAY_DATE = f"""(CASE WHEN regexp_matches({_PADDED}, '^[0-9]{{8}}$')
 _FEED = f"feed AS (SELECT *, {_DAY_DATE} AS date FROM weather_feed)"
 _USABLE = f"""{_FEED},
 usable AS (SELECT * FROM feed WHERE date IS NOT NULL AND value IS NOT NULL AND value <> -999.0)"""
+# Common table expressions ending in ``usable``, for reuse by other statements.
+USABLE_FEED_CTES = _USABLE
 _LATEST = f"""{_USABLE},
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY latitude, longitude, date, parameter
@@ -90,7 +92,20 @@ FROM cleaned t FULL OUTER JOIN source s
   ON t.date = s.date AND t.latitude = s.latitude AND t.longitude = s.longitude
 """
 
+FEED_LATENCY_BY_SITE_SQL = f"""WITH {_FEED},
+delays AS (
+  SELECT DISTINCT record_id, latitude, longitude,
+    (epoch_us(received_at) - epoch_us(CAST(date AS TIMESTAMP))) / 86400000000.0 AS delay
+  FROM feed WHERE date IS NOT NULL)
+SELECT latitude, longitude, count(*) AS records, min(delay) AS min_days,
+       percentile_disc(0.5) WITHIN GROUP (ORDER BY delay) AS median_days,
+       percentile_disc(0.9) WITHIN GROUP (ORDER BY delay) AS p90_days,
+       percentile_disc(0.99) WITHIN GROUP (ORDER BY delay) AS p99_days, max(delay) AS max_days
+FROM delays GROUP BY latitude, longitude
+"""
+
 ORACLE_SQL = {
+    "feed_latency_by_site": FEED_LATENCY_BY_SITE_SQL,
     "parse_compact_dates": PARSE_COMPACT_DATES_SQL,
     "dedupe_feed_records": DEDUPE_FEED_RECORDS_SQL,
     "latest_feed_values": LATEST_FEED_VALUES_SQL,

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agroweather.operators import metrics, scores as ops
+from agroweather.operators.documents import grid_sites
+from agroweather.operators.feed import reading_history
 from agroweather.plans.common import labeled, materialize, output_dir
 from agroweather.schemas import KEY, SITE
 from agroweather.sources.sinks import write_sorted, write_table
-from agroweather.sources.tables import day_scores
+from agroweather.sources.tables import day_scores, site_grids, weather_feed
 
 JOINED_COLUMNS = ["model", *KEY, "planting_prob", "irrigation_prob", "planting_window", "irrigation_flag"]
 LATEST_COLUMNS = ["model", *KEY, "score_id", "run_id", "planting_prob", "irrigation_prob", "scored_at"]
@@ -98,6 +100,35 @@ def monthly_mean_probs(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.monthly_mean_probs(_latest(spark, data_dir))
 
 
+def action_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive recommended days per task, model and site, so that a farmer
+    sees each stretch to act in and not only the first and last day of many years."""
+    recs = _recs(spark, data_dir)
+    planting, irrigation = (ops.action_episodes(ops.action_days(recs, task), task) for task in ("planting", "irrigation"))
+    return planting.unionByName(irrigation)
+
+
+def recommendation_stability(spark: SparkSession, data_dir: str,
+                             threshold: float = ops.DEFAULT_THRESHOLD) -> DataFrame:
+    """How often successive scoring runs flip the advice for a site and day."""
+    return ops.recommendation_flips(day_scores(spark, data_dir), threshold)
+
+
+def weekly_grid_advisory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per grid, model and week: at how many of the grid's sites action is recommended."""
+    grids = site_grids(spark, data_dir)
+    size = F.size(F.array_distinct("latitudes")) * F.size(F.array_distinct("longitudes"))
+    weeks = ops.grid_weeks(_recs(spark, data_dir), grid_sites(grids))
+    return weeks.join(grids.select("grid_id", "grid_name", size.cast("long").alias("sites")), "grid_id").select(
+        "grid_id", "grid_name", "model", "week_start", "sites", "scored_sites", "planting_sites", "irrigation_sites")
+
+
+def mark_stale_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current scores with the number of readings behind them that the feed has brought or
+    revised since they were made; those above 0 should be computed again."""
+    return ops.stale_scores(_latest(spark, data_dir), reading_history(weather_feed(spark, data_dir)))
+
+
 # ---------------------------------------------------------------- evaluation
 
 def _joined(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,9 +180,23 @@ def score_backtest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.backtest_scores(pairs)
 
 
+def backtest_tuned_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether thresholds tuned on earlier years beat the fixed one in the two years after."""
+    counts = materialize(metrics.threshold_counts(_pairs(spark, data_dir, "date"), ops.DEFAULT_THRESHOLD),
+                         "backtest_tuned_thresholds", "counts")
+    return metrics.tuned_threshold_backtest(counts)
+
+
+def reliability_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored probabilities against how often the label really holds, in ten bands."""
+    return metrics.reliability(_pairs(spark, data_dir))
+
+
 def select_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.select_best(score_backtest_metrics(spark, data_dir))
 
 
 def isotonic_map_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.isotonic_maps(_pairs(spark, data_dir))
+    """A monotone map from probability to label frequency per model and label. Each
+    group's fit and map read the pairs, so they are written once."""
+    return metrics.isotonic_maps(materialize(_pairs(spark, data_dir), "isotonic_map_scores", "pairs"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from agroweather.plans.daily_sql import LABELED_CTES
+from agroweather.plans.feed_sql import USABLE_FEED_CTES
 
 _LATEST = """latest AS (
   SELECT model, date, latitude, longitude, score_id, run_id, planting_prob, irrigation_prob, scored_at
@@ -127,8 +128,110 @@ ROC_AUC_BY_SITE_SQL = f"""{_JOINED},
 {_auc("model, label, latitude, longitude")}
 SELECT * FROM auc
 """
+ACTION_EPISODES_SQL = f"""WITH {_RECS},
+acts AS (
+  SELECT 'planting' AS task, model, latitude, longitude, date, planting_prob AS prob FROM recs
+  WHERE planting_recommendation = 'Consider planting this week'
+  UNION ALL
+  SELECT 'irrigation', model, latitude, longitude, date, irrigation_prob FROM recs
+  WHERE irrigation_recommendation = 'Plan irrigation soon'),
+starts AS (
+  SELECT *, CASE WHEN date = lag(date) OVER w + INTERVAL 1 DAY THEN 0 ELSE 1 END AS opens
+  FROM acts WINDOW w AS (PARTITION BY task, model, latitude, longitude ORDER BY date)),
+numbered AS (SELECT *, sum(opens) OVER (PARTITION BY task, model, latitude, longitude ORDER BY date) AS episode FROM starts)
+SELECT task, model, latitude, longitude, min(date) AS first_day, max(date) AS last_day,
+       CAST(count(*) AS INTEGER) AS days, max(prob) AS max_prob
+FROM numbered GROUP BY task, model, latitude, longitude, episode
+"""
+RECOMMENDATION_STABILITY_SQL = """WITH runs AS (
+  SELECT *, coalesce(planting_prob >= 0.6 AND NOT isnan(planting_prob), false) AS plant,
+         coalesce(irrigation_prob >= 0.6 AND NOT isnan(irrigation_prob), false) AS irrigate
+  FROM day_scores
+  QUALIFY row_number() OVER (PARTITION BY model, date, latitude, longitude, run_id
+                             ORDER BY scored_at DESC, score_id DESC) = 1),
+flips AS (
+  SELECT *, plant <> lag(plant) OVER w AS p, irrigate <> lag(irrigate) OVER w AS i
+  FROM runs WINDOW w AS (PARTITION BY model, date, latitude, longitude ORDER BY scored_at, score_id))
+SELECT model, date, latitude, longitude, count(*) AS runs,
+       count(*) FILTER (WHERE p) AS planting_flips, count(*) FILTER (WHERE i) AS irrigation_flips
+FROM flips GROUP BY model, date, latitude, longitude
+"""
+WEEKLY_GRID_ADVISORY_SQL = f"""WITH {_RECS},
+sites AS (
+  SELECT DISTINCT grid_id, latitude, longitude
+  FROM (SELECT grid_id, unnest(latitudes) AS latitude, longitudes FROM site_grids), unnest(longitudes) AS l(longitude))
+SELECT g.grid_id, g.grid_name, r.model, CAST(date_trunc('week', r.date) AS DATE) AS week_start,
+       (SELECT count(*) FROM sites a WHERE a.grid_id = g.grid_id) AS sites,
+       count(DISTINCT (s.latitude, s.longitude)) AS scored_sites,
+       count(DISTINCT (s.latitude, s.longitude))
+         FILTER (WHERE planting_recommendation = 'Consider planting this week') AS planting_sites,
+       count(DISTINCT (s.latitude, s.longitude))
+         FILTER (WHERE irrigation_recommendation = 'Plan irrigation soon') AS irrigation_sites
+FROM site_grids g JOIN sites s ON s.grid_id = g.grid_id
+JOIN recs r ON r.latitude = s.latitude AND r.longitude = s.longitude
+GROUP BY g.grid_id, g.grid_name, r.model, week_start
+"""
+MARK_STALE_SCORES_SQL = f"""WITH {USABLE_FEED_CTES},
+{_LATEST},
+known AS (
+  SELECT s.score_id, u.date, u.parameter, max(u.received_at) AS received_at,
+         arg_max(u.value, (u.received_at, u.record_id)) AS value,
+         arg_max(u.value, (u.received_at, u.record_id)) FILTER (WHERE u.received_at <= s.scored_at) AS value_then
+  FROM latest s JOIN usable u ON u.latitude = s.latitude AND u.longitude = s.longitude
+    AND u.date BETWEEN s.date - INTERVAL 29 DAY AND s.date
+  GROUP BY s.score_id, u.date, u.parameter),
+changed AS (
+  SELECT score_id, count(*) AS changed_values, max(received_at) AS last_received_at
+  FROM known WHERE value_then IS DISTINCT FROM value GROUP BY score_id)
+SELECT model, date, latitude, longitude, score_id, scored_at, coalesce(changed_values, 0) AS changed_values,
+       last_received_at
+FROM latest LEFT JOIN changed USING (score_id)
+"""
+RELIABILITY_REPORT_SQL = f"""{_JOINED}
+SELECT model, label, CAST(least(9, len(list_filter([0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]::DOUBLE[],
+         lambda b: prob >= b))) AS INTEGER) AS band,
+       count(*) AS rows, avg(prob) AS mean_prob, avg(y) AS observed, avg((prob - y) * (prob - y)) AS squared_error
+FROM pairs WHERE prob >= 0 AND prob <= 1 GROUP BY ALL
+"""
+BACKTEST_TUNED_THRESHOLDS_SQL = f"""{_JOINED},
+years AS (
+  SELECT model, year, row_number() OVER (PARTITION BY model ORDER BY year) AS place
+  FROM (SELECT DISTINCT model, year(date) AS year FROM pairs)),
+folds AS (
+  SELECT a.model, a.year AS first_test_year, b.year AS last_test_year
+  FROM years a JOIN years b ON b.model = a.model AND b.place = a.place + 1 WHERE a.place > 2),
+sides AS (
+  SELECT p.model, p.label, f.first_test_year, year(p.date) < f.first_test_year AS train, p.y,
+         CASE WHEN NOT isnan(p.prob) THEN p.prob END AS prob
+  FROM pairs p JOIN folds f ON f.model = p.model AND year(p.date) <= f.last_test_year),
+used AS (
+  SELECT model, label, first_test_year, count(*) FILTER (WHERE NOT train) AS test_rows FROM sides GROUP BY ALL
+  HAVING count(DISTINCT y) FILTER (WHERE train) = 2 AND count(DISTINCT y) FILTER (WHERE NOT train) = 2),
+steps AS (SELECT 0.3::DOUBLE + i * 0.02::DOUBLE AS threshold FROM range(26) t(i) UNION SELECT 0.6::DOUBLE),
+f1 AS (
+  SELECT model, label, first_test_year, train, threshold,
+    coalesce(2.0 * count(*) FILTER (WHERE prob >= threshold AND y = 1)
+      / nullif(count(*) FILTER (WHERE prob >= threshold) + count(*) FILTER (WHERE y = 1), 0), 0.0) AS f1
+  FROM sides, steps GROUP BY ALL),
+best AS (
+  SELECT * FROM f1 WHERE train
+  QUALIFY row_number() OVER (PARTITION BY model, label, first_test_year ORDER BY f1 DESC, threshold) = 1)
+SELECT u.model, u.label, CAST(u.first_test_year AS INTEGER) AS first_test_year, b.threshold, u.test_rows,
+       t.f1 AS f1_tuned, x.f1 AS f1_fixed
+FROM used u JOIN best b USING (model, label, first_test_year)
+JOIN f1 t ON t.model = u.model AND t.label = u.label AND t.first_test_year = u.first_test_year
+  AND NOT t.train AND t.threshold = b.threshold
+JOIN f1 x ON x.model = u.model AND x.label = u.label AND x.first_test_year = u.first_test_year
+  AND NOT x.train AND x.threshold = 0.6::DOUBLE
+"""
 
 ORACLE_SQL = {
+    "action_episodes": ACTION_EPISODES_SQL,
+    "recommendation_stability": RECOMMENDATION_STABILITY_SQL,
+    "weekly_grid_advisory": WEEKLY_GRID_ADVISORY_SQL,
+    "mark_stale_scores": MARK_STALE_SCORES_SQL,
+    "reliability_report": RELIABILITY_REPORT_SQL,
+    "backtest_tuned_thresholds": BACKTEST_TUNED_THRESHOLDS_SQL,
     "latest_scores_per_day": LATEST_SCORES_PER_DAY_SQL,
     "recommend_actions": RECOMMEND_ACTIONS_SQL,
     "planting_action_days": PLANTING_ACTION_DAYS_SQL,
