@@ -5,10 +5,11 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agroweather.operators import calibration, evaluation, folds, matrix
+from agroweather.operators import calibration, evaluation, folds, forecast, matrix
 from agroweather.operators.cleaning import clean_daily
 from agroweather.operators.features import daily_features
 from agroweather.operators.labels import feature_columns, label_days
@@ -186,6 +187,34 @@ def train_and_recommend(spark: SparkSession, data_dir: str, out_dir: str | None
     return train_recommend(frame, feats, out, forest)
 
 
+def forecast_next_week(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Predict, for every day of the latest year, whether its site will see planting or
+    irrigation days in the next seven days.
+
+    Only days whose next week ends before that year teach the models. Publishes the fitted
+    forests (``model_planting``, ``model_irrigation``), ``report_auc`` over the days whose
+    outcome is known, and ``forecast``, the result. An outcome that never varies in the
+    training rows is its own forecast and leaves no model.
+    """
+    out = output_dir(spark, "forecast_next_week", out_dir)
+    frame, feats = _frame(spark, data_dir, out)
+    known = write_table(forecast.with_outcomes(frame), f"{out}/outcomes")
+    latest = known.agg(F.max(F.year("date"))).first()[0]
+    train = known.where(F.year(F.date_add("date", 7)) < F.lit(latest))
+    scored = known.where(F.year("date") == F.lit(latest))
+    for outcome in forecast.OUTCOMES:
+        name = outcome.removesuffix("_next")
+        model = forecast.fit_outcome(train.where(F.col(outcome).isNotNull()), outcome, feats)
+        if isinstance(model, PipelineModel):
+            model.write().overwrite().save(f"{out}/model_{name}")
+        scored = forecast.with_probability(model, scored, f"{name}_prob")
+    result = write_table(scored.select(*KEY, *forecast.OUTCOMES, "planting_prob", "irrigation_prob"), f"{out}/forecast")
+    pairs = result.selectExpr("stack(2, 'planting', planting_prob, planting_next, 'irrigation', irrigation_prob, "
+                              "irrigation_next) as (outcome, prob, y)").where("y is not null")
+    write_table(exact_auc(pairs, ["outcome"]).coalesce(1), f"{out}/report_auc")
+    return result
+
+
 # ---------------------------------------------------------------- calibration
 
 def _calibrate(frame: DataFrame, feats: list[str], out: str, forest: ForestParams) -> DataFrame:
