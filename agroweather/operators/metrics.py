@@ -11,10 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from agroweather.operators.ranking import add_before
+
 # Action thresholds scanned when tuning: 0.30 to 0.80 in 26 steps, each
 # computed as 0.3 + i * 0.02 in double arithmetic.
 THRESHOLD_STEPS = 26
 THRESHOLDS = [0.3 + i * 0.02 for i in range(THRESHOLD_STEPS)]
+# Log-odds of probabilities next to 1 stay below this.
+MOST_LOG_ODDS = 40.0
 PAIRS = [("planting_prob", "planting_window"), ("irrigation_prob", "irrigation_flag")]
 
 
@@ -90,30 +94,21 @@ def exact_auc(pairs: DataFrame, groups: list[str], buckets: int = 4096) -> DataF
     scored equal) / (P * N)``, null when P or N is 0.  Rows with a null or NaN
     probability are left out.
 
-    Rows are first counted per distinct probability.  The running count of
-    lower-scored negatives is then computed in two levels so that no single
-    task has to hold a whole group: inside each of ``buckets`` probability
-    ranges (a window per bucket), plus an offset from the earlier buckets (a
-    window over at most ``buckets`` bucket totals per group).  Products are
-    summed as decimals, so the result is exact for any row count.
+    Rows are first counted per distinct probability.  The lower-scored negatives are
+    then counted by bucket and inside each bucket, so that no single task has to hold a
+    whole group.  Buckets are equally wide in log-odds, as fitted scores crowd near 0
+    and 1.  Products are summed as decimals, so the result is exact for any row count.
     """
     prob = F.col("prob")
     counts = pairs.where(_valid(prob)).groupBy(*groups, "prob").agg(
         F.count_if(F.col("y") == 1).cast("long").alias("pos"),
         F.count_if(F.col("y") == 0).cast("long").alias("neg"))
-    clipped = F.least(F.greatest(prob, F.lit(0.0)), F.lit(1.0))
-    bucket = F.least(F.floor(clipped * F.lit(buckets)), F.lit(buckets - 1)).cast("int")
-    counts = counts.withColumn("bucket", bucket)
-    within = Window.partitionBy(*groups, "bucket").orderBy("prob") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.withColumn("neg_in", F.coalesce(F.sum("neg").over(within), F.lit(0)))
-    totals = counts.groupBy(*groups, "bucket").agg(F.sum("neg").alias("bneg"))
-    before = Window.partitionBy(*groups).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.withColumn("neg_before", F.coalesce(F.sum("bneg").over(before), F.lit(0))) \
-        .drop("bneg")
-    j = counts.join(totals, [*groups, "bucket"])
+    log_odds = F.when(prob <= 0, -MOST_LOG_ODDS).when(prob >= 1, MOST_LOG_ODDS).otherwise(
+        F.greatest(F.lit(-MOST_LOG_ODDS), F.ln(F.try_divide(prob, 1 - prob))))
+    counts = counts.withColumn("bucket", F.floor(log_odds * (buckets / (2 * MOST_LOG_ODDS))).cast("int"))
+    j = add_before(counts, groups, ["bucket", "prob"], "neg", "neg_before")
     dec = "decimal(38,0)"
-    twice = F.col("pos").cast(dec) * (2 * (F.col("neg_before") + F.col("neg_in")) + F.col("neg")).cast(dec)
+    twice = F.col("pos").cast(dec) * (2 * F.col("neg_before") + F.col("neg")).cast(dec)
     out = j.groupBy(*groups).agg(F.sum("pos").cast("long").alias("positives"),
                                  F.sum("neg").cast("long").alias("negatives"),
                                  F.sum(twice).alias("_u2"))

@@ -206,9 +206,14 @@ def planting_season_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     From the per-year seasons: the number of years with a season, the first
     and last such year, the mean opening day of year, and the least-squares
     slope of opening day on year (days per year; null with fewer than two
-    years).  A negative slope means the season opens earlier over time.
+    years).  A negative slope means the season opens earlier over time. Years whose
+    rows start after the first week of January are left out, as their season may
+    have opened unseen.
     """
-    seasons = yearly_planting_season(spark, data_dir)
+    planting_day = F.when(F.col("planting_window") == 1, F.col("date"))
+    seasons = labeled(spark, data_dir).groupBy(*SITE, "year").agg(
+        F.min("date").alias("starts"), F.dayofyear(F.min(planting_day)).alias("first_day_of_year")) \
+        .where((F.dayofyear("starts") <= 7) & F.col("first_day_of_year").isNotNull())
     return seasons.groupBy(*SITE).agg(
         F.count(F.lit(1)).alias("years"), F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),

@@ -190,10 +190,12 @@ FROM labeled WHERE planting_window = 1 GROUP BY latitude, longitude, year
 
 PLANTING_SEASON_TREND_SQL = f"""{_LABELED},
 seasons AS (
-  SELECT latitude, longitude, year, CAST(dayofyear(min(date)) AS DOUBLE) AS first_day
-  FROM labeled WHERE planting_window = 1 GROUP BY latitude, longitude, year)
+  SELECT latitude, longitude, year, CAST(dayofyear(min(date) FILTER (WHERE planting_window = 1)) AS DOUBLE) AS first_day
+  FROM labeled GROUP BY latitude, longitude, year
+  HAVING dayofyear(min(date)) <= 7 AND max(planting_window) = 1)
 SELECT latitude, longitude, count(*) AS years, min(year) AS first_year, max(year) AS last_year,
-       avg(first_day) AS mean_first_day, regr_slope(first_day, CAST(year AS DOUBLE)) AS first_day_slope
+       avg(first_day) AS mean_first_day,
+       CASE WHEN count(*) > 1 THEN regr_slope(first_day, CAST(year AS DOUBLE)) END AS first_day_slope
 FROM seasons GROUP BY latitude, longitude
 """
 

@@ -10,6 +10,7 @@ from agroweather.operators.cleaning import clean_daily
 from agroweather.operators.features import daily_features
 from agroweather.operators.labels import label_changes, label_days
 from agroweather.plans.common import cleaned, output_dir
+from agroweather.plans.daily import LABELED_COLUMNS
 from agroweather.schemas import DAILY_COLUMNS, ORDER_COLUMNS
 from agroweather.sources.sinks import write_sorted, write_table
 from agroweather.sources.tables import weather_feed
@@ -78,9 +79,11 @@ def nightly_feed_update(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     out = output_dir(spark, "nightly_feed_update", out_dir)
     daily = cleaned(spark, data_dir)
-    merged = write_table(ops.merge_into_daily(daily.select(*DAILY_COLUMNS, *ORDER_COLUMNS),
-                                              ops.latest_daily(weather_feed(spark, data_dir))), f"{out}/merged")
+    merged = ops.merge_into_daily(daily.select(*DAILY_COLUMNS, *ORDER_COLUMNS),
+                                  ops.latest_daily(weather_feed(spark, data_dir)))
+    # Stored in series order, so that rows of one day keep their order in the next update.
+    merged = write_sorted(merged, f"{out}/merged", ["latitude", "longitude", "date", *ORDER_COLUMNS])
     built = write_table(daily_features(clean_daily(merged)), f"{out}/features")
-    after = write_table(label_days(built), f"{out}/labeled")
+    after = write_table(label_days(built).select(*LABELED_COLUMNS), f"{out}/labeled")
     before = label_days(daily_features(daily))
     return write_table(label_changes(before, after), f"{out}/changes")

@@ -16,7 +16,7 @@ from agroweather.operators.labels import feature_columns, label_days
 from agroweather.operators.labels_report import complete_case_audit, feature_null_profile, label_totals
 from agroweather.operators.metrics import exact_auc
 from agroweather.operators.models import (ForestParams, LogisticParams, class1_probability, class_counts,
-                                          fit_candidate, both_classes)
+                                          fit_candidate, both_classes, medians_of)
 from agroweather.operators.scores import recommend
 from agroweather.plans.common import labeled, materialize, output_dir
 from agroweather.plans.daily import LABELED_COLUMNS
@@ -45,24 +45,28 @@ def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix.training_matrix(labeled(spark, data_dir))
 
 
-def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
+def _features(spark: SparkSession, data_dir: str, job: str) -> tuple[DataFrame, list[str]]:
+    """The feature columns, written once for jobs that pass over them more than once."""
     lab = labeled(spark, data_dir)
     feats = feature_columns(lab)
-    return matrix.feature_medians(matrix.training_frame(lab, feats), feats)
+    return materialize(matrix.training_frame(lab, feats).select(*feats), job, "features"), feats
+
+
+def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact medians that fill missing features."""
+    return matrix.feature_medians(*_features(spark, data_dir, "impute_median"))
 
 
 def approx_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     lab = labeled(spark, data_dir)
     feats = feature_columns(lab)
-    return matrix.feature_medians(matrix.training_frame(lab, feats), feats, approx=True)
+    return matrix.approx_medians(matrix.training_frame(lab, feats), feats)
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    lab = labeled(spark, data_dir)
-    feats = feature_columns(lab)
-    frame = matrix.training_frame(lab, feats)
-    meds = {r["column_name"]: r["median"] for r in matrix.feature_medians(frame, feats).collect()}
-    return matrix.scaling_stats(frame, feats, meds)
+    """Mean and deviation of each feature, missing values filled with its median."""
+    frame, feats = _features(spark, data_dir, "standardize_features")
+    return matrix.scaling_stats(frame, feats, medians_of(frame, feats))
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
