@@ -20,13 +20,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies: the one with the smallest id.
+    """Keep one row of each group of near copies: the one with the smallest id.
 
-    Documents with a null id can't be told apart by it and are kept.
+    A null id comes after all others. Rows are told apart by their number, so rows that
+    repeat an id lose only copies, never another text.
     """
-    groups = written(simhash.near_duplicates(docs), "near-copies")
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    rows = written(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
+    order = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", "row").alias("doc_id")
+    groups = simhash.near_duplicates(rows.select(order, "doc.text"))
+    copies = written(groups.where("doc_id != component_id").select("doc_id.row"), "near-copies")
+    return rows.join(copies, "row", "left_anti").select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
