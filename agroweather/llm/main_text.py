@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 
@@ -13,12 +15,15 @@ from pyspark.sql import functions as F
 
 #: Elements whose content is no text of the page.
 UNSEEN = "script|style|noscript|template|svg|math|head|iframe|object|canvas|select|textarea|button"
-#: Elements around the article, and words that name such elements in class, id or role.
-AROUND = {"nav", "footer", "aside", "form", "menu", "dialog"}
-AROUND_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|"
-    r"footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo|related|replies|"
-    r"search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
+#: Elements around the article.
+AROUND = frozenset("nav footer aside form menu dialog".split())
+_WORD = (r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|"
+         r"masthead|menu|modal|nav|navbar|navigation|newsletter|pagination|popup|promo|related|replies|search|share|"
+         r"sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widgets?)")
+_PLACE = (r"(?:area|articles|bar|block|body|bottom|box|buttons?|container|form|icons|inner|left|links|list|main|notice|"
+          r"page|posts|right|section|site|slot|top|unit|wrap|wrapper|\d+)")
+#: Whole classes, roles and ids that name such elements: ``sidebar`` and ``site-footer``, not ``has-sidebar``.
+AROUND_NAME = re.compile(rf"(?:{_PLACE}[_-]+)*{_WORD}(?:[_-]+(?:{_WORD}|{_PLACE}))*", re.IGNORECASE)
 #: Elements that start and end a line of text.
 BLOCKS = frozenset(
     "address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header "
@@ -27,7 +32,10 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 
 _HIDDEN = re.compile(rf"<!--.*?(?:-->|\Z)|<({UNSEEN})(?=[\s>/])[^>]*>.*?</\1\s*>|<[!?][^>]*>", re.I | re.S)
 _TAG = re.compile(r"""<(/?)([a-zA-Z][\w:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""")
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+_MAIN_ROLE = re.compile(r"""(?<![\w-])role\s*=\s*["']?main\b""", re.I)
+#: Elements whose id is a link target in the text, not the name of a part of the page.
+_TARGETS = frozenset("h1 h2 h3 h4 h5 h6 section".split())
 
 #: Lines in a sliding window, and the characters in it that mark a surge of text.
 WINDOW = 3
@@ -37,51 +45,68 @@ SURGE = 80
 def lines_of(html: str) -> tuple[list[str], list[int]]:
     """The page's lines without markup, and how much of each is text outside links.
 
-    An element around the article, and everything outside an ``article`` or ``main``
-    element where there is one, leaves ``WINDOW`` blank lines, so text before and
-    after it never shares a window.
+    Where there are such elements, only text inside them counts. Elements around the
+    article are left out, unless they hold an article or most of the text. Each leaves
+    ``WINDOW`` blank lines, so text before and after it never shares a window.
     """
     html = _HIDDEN.sub(" ", html)
     tags = [(m.start(), m.end(), m[1], m[2].lower(), m[3]) for m in _TAG.finditer(html)]
-    inside = _spans(tags, lambda name, _: name in ("article", "main"))
-    lines, weights, at, part, linked, link = [], [], 0, [], 0, False
-
-    def close(gap: bool = False) -> None:
+    texts = [html[a:b] for a, b in zip([0, *(t[1] for t in tags)], [*(t[0] for t in tags), len(html)], strict=True)]
+    in_link, free, every = [False], [0], [0]
+    for text, (_, _, closing, name, _) in zip(texts, [*tags, (0, 0, "", "", "")], strict=True):
+        size = len(text.strip())
+        every.append(every[-1] + size)
+        free.append(free[-1] + (0 if in_link[-1] else size))
+        in_link.append(not closing if name == "a" else in_link[-1])
+    ends = _ends(tags)
+    articles = _articles(tags, ends, every)
+    starts = sorted(articles)
+
+    def held(count: list[int], start: int, end: int) -> int:
+        return count[end + 1] - count[start + 1]
+
+    def holds_the_text(start: int, end: int, scope: tuple[int, int]) -> bool:
+        """Whether an element has an article in it, or most of the text around it and no article beside it."""
+        if bisect(starts, end) > bisect(starts, start):
+            return True
+        if bisect(starts, scope[1]) > bisect(starts, scope[0]):
+            return False
+        count = free if held(free, *scope) else every
+        return (count is free or tags[start][3] != "nav") and 2 * held(count, start, end) > held(count, *scope)
+
+    lines, weights, part, linked = [], [], [], 0
+
+    def close() -> None:
         nonlocal part, linked
         text = " ".join(unescape("".join(part)).split())
         if text:
             lines.append(text)
             weights.append(max(0, len(text) - linked))
-        if gap:
-            lines.extend([""] * WINDOW)
-            weights.extend([0] * WINDOW)
         part, linked = [], 0
 
-    skip = _spans(tags, lambda name, rest: name in AROUND or (name in BLOCKS | {"span"} and name not in (
-        "body", "html", "article", "main") and any(AROUND_NAMES.search(n.strip("\"'")) for n in _NAMES.findall(rest))))
-    skip |= {n: e for n, e in _spans(tags, lambda name, _: name == "header").items()
-             if not any(a < n < b for a, b in inside.items())}
-    n = 0
-    within = -1 if inside else len(tags)
-    while n <= len(tags):
-        start = tags[n][0] if n < len(tags) else len(html)
-        if n <= within or not inside:
-            text = html[at:start]
-            part.append(text)
-            linked += len(text) if link else 0
+    n, scopes = 0, [(-1, len(tags))]
+    while True:
+        while n > scopes[-1][1]:
+            scopes.pop()
+        inside = len(scopes) > 1
+        if inside or not articles:
+            part.append(texts[n])
+            linked += len(texts[n]) if in_link[n] else 0
         if n == len(tags):
             break
-        _, at, closing, name, _ = tags[n]
-        if n in inside:
-            within = max(within, inside[n])
-        if n in skip:
-            close(gap=True)
-            n = skip[n]
-            at = tags[n][1]
+        name, rest, end = tags[n][3], tags[n][4], ends.get(n, len(tags))
+        if n in articles:
+            close()
+            scopes.append((n, articles[n]))
+        elif n in ends and end <= scopes[-1][1] and (
+                name in AROUND or name == "header" and not inside or _named_around(name, rest, inside)
+        ) and not holds_the_text(n, end, scopes[-1]):
+            close()
+            lines.extend([""] * WINDOW)
+            weights.extend([0] * WINDOW)
+            n = end
         elif name in BLOCKS:
-            close(gap=bool(inside) and n == within)
-        elif name == "a":
-            link = not closing
+            close()
         elif name == "br":
             part.append(" ")
         n += 1
@@ -89,24 +114,45 @@ def lines_of(html: str) -> tuple[list[str], list[int]]:
     return lines, weights
 
 
-def _spans(tags: list[tuple], wanted) -> dict[int, int]:
-    """For each outermost wanted element, the number of its start and end tag.
+def _named_around(name: str, rest: str, inside: bool) -> bool:
+    """Whether a class, the role or the id of a block says that it stands around the article.
 
-    An element that never ends is passed over, so a missing end tag drops nothing.
+    Ids inside an article, and those of headings and sections anywhere, are link targets.
     """
-    found, n = {}, 0
-    while n < len(tags):
-        _, _, closing, name, rest = tags[n]
-        if not closing and name not in VOID and not rest.endswith("/") and wanted(name, rest):
-            depth = 0
-            for end in range(n, len(tags)):
-                if tags[end][3] == name:
-                    depth += -1 if tags[end][2] else 1
-                    if depth == 0:
-                        found[n] = n = end
-                        break
-        n += 1
-    return found
+    return name in BLOCKS and name not in ("html", "body", "main") and any(
+        AROUND_NAME.fullmatch(word) for kind, value in _NAMES.findall(rest)
+        if kind.lower() != "id" or not inside and name not in _TARGETS for word in value.strip("\"'").split())
+
+
+def _articles(tags: list[tuple], ends: dict[int, int], every: list[int]) -> dict[int, int]:
+    """Start and end tags of the ``article`` and ``main`` elements with text in them.
+
+    An article that never ends reaches to the end of the page. Comments and teasers
+    marked up as articles count only where there is no other.
+    """
+    found = {}
+    for n, (_, _, closing, name, rest) in enumerate(tags):
+        if not closing and (name in ("article", "main") or name in BLOCKS and _MAIN_ROLE.search(rest)):
+            end = ends.get(n, len(tags))
+            if every[end + 1] > every[n + 1]:
+                found[n] = end
+    return {n: end for n, end in found.items()
+            if tags[n][3] != "article" or not _named_around(*tags[n][3:], inside=True)} or found
+
+
+def _ends(tags: list[tuple]) -> dict[int, int]:
+    """The number of each element's end tag by that of its start tag.
+
+    An element that never ends is missing, so a missing end tag drops nothing.
+    """
+    ends, begun = {}, defaultdict(list)
+    for n, (_, _, closing, name, rest) in enumerate(tags):
+        if not closing:
+            if name not in VOID and not rest.endswith("/"):
+                begun[name].append(n)
+        elif begun[name]:
+            ends[begun[name].pop()] = n
+    return ends
 
 
 def main_text(html: str | None) -> str:

@@ -27,6 +27,26 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+ARTICLE = "<article><h1>Head</h1><p>" + "long text " * 20 + "</p></article>"
+ARTICLE_TEXT = "Head\n" + ("long text " * 20).strip()
+
+
+@pytest.mark.parametrize("html, text", [
+    (f"<form id=aspnetForm><nav>Menu</nav>{ARTICLE}</form>", ARTICLE_TEXT),
+    (f"<div class='content has-sidebar'>{ARTICLE}<div class=sidebar>Side</div></div>", ARTICLE_TEXT),
+    (f"<div class=sidebar>{ARTICLE}</div>", ARTICLE_TEXT),
+    ("<p>Intro</p><form><p>" + "long text " * 20 + "</p></form>", "Intro\n" + ("long text " * 20).strip()),
+    ("<main><section id=search-tips><h2 id='related-work'>Tips</h2><p>" + "long text " * 20 + "</p></section></main>",
+     "Tips\n" + ("long text " * 20).strip()),
+    (f"<main>{ARTICLE}<div class=comments-area><article class=comment>" + "I disagree. " * 40 + "</article></div></main>",
+     ARTICLE_TEXT),
+    ("<article><div class=ad>Buy<p>" + "long text " * 20 + "</article><div></div></div>",
+     "Buy\n" + ("long text " * 20).strip()),
+])
+def test_no_element_with_the_article_is_left_out(html, text):
+    assert main_text(html) == text
+
+
 def test_archives_give_back_every_page(spark):
     long = "<p>é" + "0123456789" * 20_000
     rows = [(3, "http://a", "<p>same"), (1, "http://b", "<p>same"), (2, None, None), (4, "http://d\nx: y", ""),
