@@ -42,8 +42,9 @@ WINDOW = 3
 SURGE = 80
 
 
-def lines_of(html: str) -> tuple[list[str], list[int]]:
-    """The page's lines without markup, and how much of each is text outside links.
+def lines_of(html: str) -> tuple[list[str], list[int], bool]:
+    """The page's lines without markup, how much of each is text outside links, and
+    whether they come from ``article`` or ``main`` elements.
 
     Where there are such elements, only text inside them counts. Elements around the
     article are left out, unless they hold an article or most of the text. Each leaves
@@ -111,7 +112,7 @@ def lines_of(html: str) -> tuple[list[str], list[int]]:
             part.append(" ")
         n += 1
     close()
-    return lines, weights
+    return lines, weights, bool(articles)
 
 
 def _named_around(name: str, rest: str, inside: bool) -> bool:
@@ -158,7 +159,10 @@ def _ends(tags: list[tuple]) -> dict[int, int]:
 def main_text(html: str | None) -> str:
     """The article of a page, a line per block; empty for null or a page without text.
 
-    The lengths of text outside links are summed over windows of ``WINDOW`` lines. A
+    Every line of an ``article`` or ``main`` element is kept, however short, but for those
+    of elements around the article. Only pages without one are searched for their text.
+
+    There, the lengths of text outside links are summed over windows of ``WINDOW`` lines. A
     stretch of windows that hold any text is a candidate. It surges where a window
     reaches ``SURGE`` characters and dives where the sum is back at zero. Everything
     between the first surge's start and its dive is kept, short lines too. If no
@@ -166,9 +170,9 @@ def main_text(html: str | None) -> str:
     """
     if not html:
         return ""
-    lines, weights = lines_of(html)
-    if not lines:
-        return ""
+    lines, weights, whole = lines_of(html)
+    if whole or not lines:
+        return "\n".join(line for line in lines if line)
     sums = np.convolve(weights, np.ones(WINDOW, np.int64))[:len(weights)]
     edges = np.flatnonzero(np.diff(np.concatenate(([0], (sums > 0).astype(np.int8), [0]))))
     stretches = list(zip(edges[::2], edges[1::2], strict=True))

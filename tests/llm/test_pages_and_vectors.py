@@ -47,6 +47,15 @@ def test_no_element_with_the_article_is_left_out(html, text):
     assert main_text(html) == text
 
 
+def test_every_line_of_an_article_is_kept():
+    long = ("long text " * 20).strip()
+    links = [f"Link {i}" for i in range(6)]
+    html = (f"<article><h1>Head</h1><div class=share>Share</div><p>{long}</p><ul>"
+            + "".join(f"<li><a href=x>{link}</a></li>" for link in links)
+            + "</ul><aside>Advert</aside><p>The end.</p></article><footer>Imprint</footer>")
+    assert main_text(html).split("\n") == ["Head", long, *links, "The end."]
+
+
 def test_archives_give_back_every_page(spark):
     long = "<p>é" + "0123456789" * 20_000
     rows = [(3, "http://a", "<p>same"), (1, "http://b", "<p>same"), (2, None, None), (4, "http://d\nx: y", ""),
