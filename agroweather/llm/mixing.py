@@ -10,6 +10,8 @@ from agroweather.llm.storage import written
 #: A source's documents are dealt into draws cells of about this many, at most CELLS a level.
 CELL_ROWS = 256
 CELLS = 4096
+#: Documents of a source that are tried one by one in a round, about.
+TRIED = 2048
 WORD_GAP = r"[\x20\x09-\x0D]+"
 
 
@@ -52,80 +54,126 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
     Every document of a source gets the whole copies that the target certainly holds,
     and one more with probability p, the rest of the target as a share of the source.
-    Documents are ranked by u/(1-u) over p/(1-p) for a uniform u. From the lowest rank
-    up, a source's extra copies are taken until their words fill the rest of the target.
-    In the cell of about ``CELL_ROWS`` documents where it fills up, one that no longer
-    fits is passed over, so the total stays within the length of a short document.
-
-    u comes from a hash of the row's id, source and text: reruns agree however the
-    table is split, and repeated rows share one draw, so they are taken together or not
-    at all. Null sources form one source, null texts have size 0, and an empty table
-    gives an empty result.
+    Documents are ranked by u/(1-u) over p/(1-p) for a uniform u; p is the same for all
+    of a source, so that is the order of u. From the lowest rank up, each document that
+    still fits into the rest of the target gets its extra copy. In the end no document
+    left without one would fit.
+
+    u comes from a hash of the row's id, source and text, so reruns agree however the
+    table is split. Repeated rows share one u and are taken one by one; where only some
+    of them fit, those that come first in the table are taken. ``docs`` must therefore read
+    stored tables. Null sources form one source, null texts have size 0, and an empty
+    table gives an empty result.
     """
     names = ["size", "source_size", "target", "copies"]
     kept = [c for c in docs.columns if c not in names]
     draw = F.xxhash64(F.lit(seed), *(F.col(c) for c in dict.fromkeys((id_column, source_column, text_column))))
     marked = docs.select(*kept, word_count(text_column).alias("size"),
-                         (F.shiftrightunsigned(draw, 11) / F.lit(float(1 << 53))).alias("_u"))
-    narrow = written(marked.select(F.col(source_column).alias("source"), "_u", "size"), "mix-sizes")
-    plan = _extra_copies(narrow, weights, most_copies)
-    spare = plan.select(F.struct("source").alias("_key"), "source_size", "target", "whole", "cells", "fill_cell",
-                        "fill_part", "chosen")
-    cell, part = _cells(F.col("cells"), F.col("_u"))
-    extra = (F.when(cell != F.col("fill_cell"), cell < F.col("fill_cell"))
-             .when(part != F.col("fill_part"), part < F.col("fill_part"))
-             .otherwise(F.array_contains("chosen", F.col("_u"))))
-    copies = F.col("whole") + F.coalesce(extra.cast("int"), F.lit(0))
-    joined = marked.join(spare, F.struct(F.col(source_column).alias("source")) == F.col("_key"))
+                         (F.shiftrightunsigned(draw, 11) / F.lit(float(1 << 53))).alias("_u"),
+                         F.monotonically_increasing_id().alias("_row"))
+    narrow = written(marked.select(F.struct(F.col(source_column).alias("source")).alias("key"), "_u", "size", "_row"),
+                     "mix-sizes")
+    plan, taken = _extra_copies(narrow, weights, most_copies)
+    spare = plan.select(F.col("key").alias("_key"), "source_size", "target", "whole", "rest", "cells", "fill")
+    single = taken.select(F.col("key").alias("_of"), F.col("_u").alias("_at"), F.col("size").alias("_size"), "last_row")
+    joined = marked.join(spare, F.struct(F.col(source_column).alias("source")) == F.col("_key")).join(
+        single, (F.col("_key") == F.col("_of")) & (F.col("_u") == F.col("_at")) & (F.col("size") == F.col("_size")),
+        "left")
+    extra = (F.col("rest") > 0) & ((F.col("size") == 0) | (_cell(F.col("cells"), F.col("_u")) < F.col("fill"))
+                                   | F.coalesce(F.col("_row") <= F.col("last_row"), F.lit(False)))
+    copies = F.col("whole") + extra.cast("int")
     return joined.select(*kept, "size", "source_size", "target", copies.cast("int").alias("copies"))
 
 
-def _cells(cells: Column, u: Column) -> tuple[Column, Column]:
+def _cell(cells: Column, u: Column) -> Column:
     """The coarse cell of a draw and its part within that cell."""
     first = F.least(cells, F.lit(CELLS))
     within = u * first - F.floor(u * first)
-    return F.floor(u * first), F.floor(within * F.ceil(cells / first))
+    return F.struct(F.floor(u * first).alias("cell"), F.floor(within * F.ceil(cells / first)).alias("part"))
 
 
-def _extra_copies(narrow: DataFrame, weights: tuple[int, ...], most_copies: int) -> DataFrame:
-    """Per source, its target, certain copies and where its extra copies end.
+def _extra_copies(narrow: DataFrame, weights: tuple[int, ...], most_copies: int) -> tuple[DataFrame, DataFrame]:
+    """Per source, its target, certain copies and the cell where its extra copies fill
+    the target up; and the documents from there on that get one too.
 
     Words are summed by cell, then by part of the one cell in which the target fills
-    up; only the documents of that part are looked at one by one.
+    up. All documents before that part fit; those from there on are tried in turn.
     """
-    sizes = narrow.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
-    targets = source_targets(sizes.select("source", "source_size"), weights, most_copies)
-    key = F.struct("source").alias("key")
+    sizes = narrow.groupBy("key").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
+    targets = source_targets(sizes.select("key.source", "source_size"), weights, most_copies)
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     plan = written(
-        targets.select(key, "source_size", "target")
-        .join(sizes.select(key, F.greatest(F.lit(1), F.floor(F.col("rows") / CELL_ROWS)).alias("cells")), "key")
+        targets.select(F.struct("source").alias("key"), "source_size", "target")
+        .join(sizes.select("key", F.greatest(F.lit(1), F.floor(F.col("rows") / CELL_ROWS)).alias("cells")), "key")
         .withColumn("whole", F.floor(ratio).cast("int"))
-        .withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
-        .withColumn("chance", F.col("rest") / F.greatest(F.col("source_size"), F.lit(1))), "mix-plan")
-    cell, part = _cells(F.col("cells"), F.col("_u"))
-    dealt = narrow.select(key, "_u", "size").join(plan.select("key", "cells", "rest", "chance"), "key").select(
-        "key", "_u", "size", "rest", "chance", cell.alias("cell"), part.alias("part"))
-    fill = _filling(dealt.groupBy("key", "cell").agg(F.sum("size").alias("words"), F.first("rest").alias("rest")),
-                    "cell")
-    inside = dealt.drop("rest").join(fill, ["key", "cell"])
-    fill_part = _filling(inside.groupBy("key", "cell", "part").agg(F.sum("size").alias("words"),
-                                                                   F.first("rest").alias("rest")), "part", "cell")
-    odds = (F.col("_u") / (1 - F.col("_u"))) / (F.col("chance") / (1 - F.col("chance")))
-    last = (inside.drop("rest").join(fill_part, ["key", "cell", "part"]).where("chance > 0")
-            .groupBy("key", "cell", "part", "rest", "_u", "chance").agg(F.sum("size").alias("size"))
-            .withColumn("rank", odds)
-            .groupBy("key", "cell", "part", "rest")
-            .agg(F.array_sort(F.collect_list(F.struct("rank", "_u", "size"))).alias("ranked")))
-    start = F.struct(F.col("rest").alias("room"), F.array().cast("array<double>").alias("taken"))
-    fitted = F.aggregate("ranked", start, lambda done, x: F.when(
-        x["size"] <= done["room"],
-        F.struct((done["room"] - x["size"]).alias("room"), F.concat(done["taken"], F.array(x["_u"])).alias("taken")))
-        .otherwise(done))
-    ends = last.select("key", F.col("cell").alias("fill_cell"), F.col("part").alias("fill_part"),
-                       fitted["taken"].alias("chosen"))
-    return written(plan.join(ends, "key", "left").select("key.source", "source_size", "target", "whole", "cells",
-                                                         "fill_cell", "fill_part", "chosen"), "mix-ends")
+        .withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size")), "mix-plan")
+    dealt = narrow.join(plan.select("key", "cells", "rest"), "key").where("rest > 0 and size > 0").select(
+        "key", "_u", "size", "rest", _cell(F.col("cells"), F.col("_u")).alias("place"))
+    fill = _filling(dealt.groupBy("key", F.col("place.cell").alias("cell")).agg(
+        F.sum("size").alias("words"), F.first("rest").alias("rest")), "cell")
+    inside = dealt.drop("rest").join(fill, "key").where("place.cell = cell")
+    ends = written(_filling(inside.groupBy("key", "cell", F.col("place.part").alias("part")).agg(
+        F.sum("size").alias("words"), F.first("rest").alias("rest")), "part", "cell").select(
+        "key", F.struct("cell", "part").alias("fill"), F.col("rest").alias("room")), "mix-ends")
+    left = dealt.join(ends, "key").where("place >= fill and size <= room").select("key", "_u", "size", "room")
+    return plan.join(ends.drop("room"), "key", "left"), _last_rows(narrow, _fitting(left))
+
+
+def _fitting(left: DataFrame) -> DataFrame:
+    """The documents of ``key, _u, size, room`` that fit into their source's room when they
+    are tried in the order of ``_u``, as ``key, _u, size``, how ``many`` rows and ``of`` how many.
+
+    A round tries the next documents of each source, about ``TRIED``, and then drops all
+    that the room left is too small for, so few rounds see more than a small part.
+    """
+    found = None
+    start = F.struct(F.col("room"), F.array().cast("array<struct<_u:double,size:bigint,many:bigint,of:bigint>>")
+                     .alias("taken"))
+
+    def tried(done: Column, x: Column) -> Column:
+        many = F.least(x["of"], F.floor(done["room"] / x["size"]))
+        row = F.struct(x["_u"].alias("_u"), x["size"].alias("size"), many.alias("many"), x["of"].alias("of"))
+        return F.when(many > 0, F.struct((done["room"] - many * x["size"]).alias("room"),
+                                         F.concat(done["taken"], F.array(row)).alias("taken"))).otherwise(done)
+
+    while True:
+        left = written(left, "mix-left")
+        first, last, rows = F.min("_u"), F.max("_u"), F.approx_count_distinct("_u")
+        until = written(left.groupBy("key").agg(F.when(rows > TRIED, first + (last - first) * TRIED / rows)
+                                                .otherwise(last).alias("until")), "mix-until")
+        groups = left.join(until, "key").where("_u <= until").groupBy("key", "until", "room", "_u", "size").agg(
+            F.count("*").alias("of"))
+        done = written(groups.groupBy("key", "until", "room").agg(
+            F.array_sort(F.collect_list(F.struct("_u", "size", "of"))).alias("next")).select(
+            "key", "until", F.aggregate("next", start, tried).alias("done")), "mix-tried")
+        taken = done.select("key", F.inline("done.taken"))
+        found = taken if found is None else found.union(taken)
+        left = left.drop("room").join(done.select("key", "until", F.col("done.room").alias("room")), "key").where(
+            "_u > until and size <= room").drop("until")
+        if left.isEmpty():
+            return written(found, "mix-taken")
+
+
+def _last_rows(narrow: DataFrame, taken: DataFrame) -> DataFrame:
+    """Add ``last_row``: the number of the last row taken among repeated ones.
+
+    Where only some are taken, they are counted by the table's partitions, then one by
+    one in the partition that holds the last.
+    """
+    same = ["key", "_u", "size"]
+    whole = taken.where("many = of").select(*same, F.lit((1 << 63) - 1).alias("last_row"))
+    some = taken.where("many < of")
+    if some.isEmpty():
+        return whole
+    rows = written(narrow.join(some.select(*same, "many"), same).withColumn(
+        "split", F.shiftrightunsigned("_row", 33)), "mix-repeated")
+    counts = rows.groupBy(*same, "many", "split").agg(F.count("*").alias("n"))
+    before = F.sum("n").over(Window.partitionBy(*same).orderBy("split")) - F.col("n")
+    split = counts.withColumn("before", before).where("before < many and many <= before + n")
+    place = F.row_number().over(Window.partitionBy(*same).orderBy("_row"))
+    last = rows.join(split.select(*same, "split", "before"), [*same, "split"]).withColumn("place", place).where(
+        "place = many - before")
+    return written(whole.union(last.select(*same, F.col("_row").alias("last_row"))), "mix-last-rows")
 
 
 def _filling(words: DataFrame, level: str, *above: str) -> DataFrame:

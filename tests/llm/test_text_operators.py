@@ -99,6 +99,39 @@ def test_mix_meets_targets_with_whole_copies(spark):
     assert sorted(map(str, mixed.collect())) == sorted(map(str, again.collect()))
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_mix_fills_up_past_long_documents(spark, monkeypatch, seed):
+    monkeypatch.setattr(mixing, "TRIED", 100)
+    sizes = [400] * 1023 + [400_000]
+    rows = [(i, "a " * n, "b") for i, n in enumerate(sizes)] + [(5000, "a " * sum(sizes), "c")]
+    table = written(spark.createDataFrame(rows, "doc_id long, text string, source string"), "test-mix")
+    mixed = mixing.mix_sources(table, weights=(1, 3), seed=seed).where("source = 'b'").select(
+        "size", "target", "copies").collect()
+    assert mixed[0].target == sum(sizes) / 2
+    assert mixed[0].target - 400 < sum(r["size"] * r.copies for r in mixed) <= mixed[0].target
+
+
+def test_mix_tries_every_document_in_turn(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "TRIED", 20)
+    rng = random.Random(4)
+    rows = [(i, "a " * int(rng.paretovariate(0.7)), "b") for i in range(1500)] + [(5000, "a " * 9000, "c")]
+    table = written(spark.createDataFrame(rows, "doc_id long, text string, source string"), "test-mix")
+    mixed = mixing.mix_sources(table).where("source = 'b'").withColumn(
+        "u", F.shiftrightunsigned(F.xxhash64(F.lit(7), "doc_id", "source", "text"), 11)).collect()
+    whole, room = divmod(mixed[0].target, mixed[0].source_size)
+    for r in sorted(mixed, key=lambda r: r.u):
+        fits = r["size"] <= room
+        assert r.copies == whole + fits
+        room -= r["size"] * fits
+
+
+def test_mix_takes_repeated_rows_one_by_one(spark):
+    rows = [(1, "a b c", "b")] * 1000 + [(2, "a " * 3000, "c")]
+    table = written(spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4), "test-mix")
+    found = mixing.mix_sources(table, weights=(1, 3)).where("source = 'b'").groupBy("copies").count().collect()
+    assert {r.copies: r["count"] for r in found} == {0: 500, 1: 500}
+
+
 def test_targets_stop_and_share_the_rest(spark):
     sizes = spark.createDataFrame([("a", 100), ("b", 1), ("c", 10), (None, 0)], "source string, source_size long")
     found = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
