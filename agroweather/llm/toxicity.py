@@ -253,11 +253,12 @@ def train_on(labelled: DataFrame, text_column: str = "text", label_column: str =
              most_texts: int = 1000, seed: int = 7) -> ToxicityNetwork:
     """Fit the network to a table of labelled texts.
 
-    At most ``most_texts`` texts of each label are used, chosen by a hash of the text, so
-    the training set stays bounded while the table grows. Null labels are left out.
+    At most ``most_texts`` different texts of each label are used, chosen by a hash of the
+    text, so the training set stays bounded while the table grows, and copies of a text
+    take no other's place. Null labels are left out.
     """
     named = labelled.select(F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("label"))
-    parts = [named.where(F.col("label") == c).orderBy(F.xxhash64("text", F.lit(seed))).limit(most_texts)
+    parts = [named.where(F.col("label") == c).distinct().orderBy(F.xxhash64("text", F.lit(seed))).limit(most_texts)
              for c in (0, 1)]
     sample = parts[0].union(parts[1]).toPandas()
     return train(sample["text"].tolist(), sample["label"].to_numpy(), seed=seed)

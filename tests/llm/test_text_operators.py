@@ -159,6 +159,13 @@ def test_shards_stay_below_their_limit(spark, docs):
     assert sharding.shard_rows(docs.limit(0), ["doc_id"], F.lit(1), 10).count() == 0
 
 
+def test_copies_take_no_place_in_the_training_sample(spark, monkeypatch):
+    rows = [(f"{word} text", label) for word in WORDS[:6] for label in (0, 1)] * 10
+    monkeypatch.setattr(toxicity, "train", lambda texts, labels, seed: sorted(zip(texts, labels.tolist(), strict=True)))
+    sample = toxicity.train_on(spark.createDataFrame(rows, "text string, toxic int"), most_texts=6)
+    assert sample == sorted(set(rows))
+
+
 def test_license_phrases_match_a_plain_search(docs):
     found = licenses.scan_licenses(docs.select("doc_id", "text", "row")).collect()
     places = {}
