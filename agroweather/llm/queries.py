@@ -49,9 +49,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shard of every document, by its id, with at most ``SHARD_BYTES`` of text each."""
-    docs = table(spark, data_dir, "documents").select("doc_id", F.octet_length("text").alias("size"))
-    return sharding.shard_rows(docs, ["doc_id"], F.col("size"), SHARD_BYTES).drop("size")
+    """Write all documents into shards by id, with at most ``SHARD_BYTES`` of text each,
+    and report which shard holds each document."""
+    held = sharding.write_shards(table(spark, data_dir, "documents"), ["doc_id"], F.octet_length("text"), SHARD_BYTES,
+                                 new_output_dir(spark, "shards"))
+    return held.select("doc_id", "row_bytes", "shard", "shard_bytes")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

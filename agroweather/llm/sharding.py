@@ -11,6 +11,8 @@ from agroweather.llm.storage import written
 PAGE_BITS = 12
 #: 30 bits of the key's hash, then 30 of the row's own.
 ADDRESS_BITS = 60
+#: Files that a shard is written in, at most, so that several tasks share a large one.
+SHARD_FILES = 16
 
 
 def shard_rows(rows: DataFrame, key_columns: list[str], size: Column, most_bytes: int) -> DataFrame:
@@ -43,6 +45,20 @@ def shard_rows(rows: DataFrame, key_columns: list[str], size: Column, most_bytes
     return left.select(*kept, "row_bytes", shard.alias("shard"), bytes_in.alias("shard_bytes"))
 
 
+def write_shards(rows: DataFrame, key_columns: list[str], size: Column, most_bytes: int, path: str) -> DataFrame:
+    """Write whole ``rows`` to ``path``, a folder per shard, and return the written table.
+
+    Shards and added columns are those of :func:`shard_rows`. The folder of shard 01 is
+    named ``shard=s01``, so that no reader takes the name for a number or for null.
+    """
+    file = F.pmod(F.monotonically_increasing_id(), F.lit(SHARD_FILES))
+    sharded = shard_rows(rows.withColumn("_file", file), key_columns, size, most_bytes)
+    named = sharded.withColumn("shard", F.concat(F.lit("s"), "shard"))
+    named.repartition("shard", "_file").drop("_file").write.partitionBy("shard").parquet(path)
+    held = rows.sparkSession.read.schema(named.drop("_file").schema).parquet(path)
+    return held.withColumn("shard", F.substring("shard", 2, ADDRESS_BITS)).select(sharded.drop("_file").columns)
+
+
 def shard_directory(sizes: DataFrame, most_bytes: int) -> list[DataFrame]:
     """The directory of shards for a table ``address, bytes``, as a list of pages.
 

@@ -166,6 +166,17 @@ def test_copies_take_no_place_in_the_training_sample(spark, monkeypatch):
     assert sample == sorted(set(rows))
 
 
+def test_written_shards_hold_every_row(spark, docs, scratch_dir):
+    held = sharding.write_shards(docs, ["doc_id"], F.octet_length("text"), 3000, f"{scratch_dir}/shards")
+    assert sorted(map(str, held.select(docs.columns).collect())) == sorted(map(str, docs.collect()))
+    shards = held.groupBy("shard").agg(F.sum(F.octet_length("text")).alias("bytes"), F.count("*").alias("rows"),
+                                       F.max("shard_bytes").alias("shard_bytes")).collect()
+    assert len(shards) > 5 and all((r.bytes or 0) == r.shard_bytes for r in shards)
+    assert {f"shard=s{r.shard}" for r in shards} == {n for n in os.listdir(f"{scratch_dir}/shards") if "=" in n}
+    one = sharding.write_shards(docs, ["doc_id"], F.octet_length("text"), 10 ** 9, f"{scratch_dir}/one-shard")
+    assert {r.shard for r in one.collect()} == {""}
+
+
 def test_license_phrases_match_a_plain_search(docs):
     found = licenses.scan_licenses(docs.select("doc_id", "text", "row")).collect()
     places = {}
