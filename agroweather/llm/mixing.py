@@ -116,7 +116,7 @@ def _extra_copies(narrow: DataFrame, weights: tuple[int, ...], most_copies: int)
         F.sum("size").alias("words"), F.first("rest").alias("rest")), "part", "cell").select(
         "key", F.struct("cell", "part").alias("fill"), F.col("rest").alias("room")), "mix-ends")
     left = dealt.join(ends, "key").where("place >= fill and size <= room").select("key", "_u", "size", "room")
-    return plan.join(ends.drop("room"), "key", "left"), _last_rows(narrow, _fitting(left))
+    return written(plan.join(ends.drop("room"), "key", "left"), "mix-fill"), _last_rows(narrow, _fitting(left))
 
 
 def _fitting(left: DataFrame) -> DataFrame:
