@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agroweather.llm import exact_topk, licenses, main_text, mixing, packing, sharding, simhash, toxicity, vector_search
+from agroweather.llm import (
+    collocations, exact_topk, hard_negatives, language_model, licenses, main_text, mixing, packing, sharding, simhash,
+    toxicity, vector_search)
 from agroweather.llm.storage import written
 from agroweather.llm.vectors import finite
 from agroweather.llm.warc import read_archives, write_archives
@@ -19,6 +21,8 @@ from agroweather.session import new_output_dir
 
 #: Text bytes of a shard.
 SHARD_BYTES = 64 << 20
+#: Tokens of the language model's n-grams. Files for 3 would take about twice the space.
+MODEL_ORDER = 2
 #: Token ids of a training sequence.
 SEQUENCE_LENGTH = 4096
 
@@ -27,9 +31,9 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def held_out(doc_id: Column | str) -> Column:
-    """One row in five, by a checksum of its id; labels of these teach no model."""
-    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
+def held_out(doc_id: Column | str, one_in: int = 5) -> Column:
+    """One row in so many, by a checksum of its id; these teach no model."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % one_in == 0, F.lit(False))
 
 
 def toxicity_network(spark: SparkSession, data_dir: str) -> toxicity.ToxicityNetwork:
@@ -129,3 +133,30 @@ def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_max(F.transform(base, lambda s: s["first_word"])).cast("long").alias("last_word"),
         labels(base).alias("base_labels"), labels(F.col("spans")).alias("labels"),
         F.coalesce(F.array_max(F.transform("spans", lambda s: s["cover"])), F.lit(0.0)).alias("score"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    found = collocations.frequent_phrases(table(spark, data_dir, "documents").select("lang", "text"))
+    return collocations.collocations(found)
+
+
+def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely a language model of nine documents in ten finds each document."""
+    docs = table(spark, data_dir, "documents").select("doc_id", held_out("doc_id", 10).alias("held_out"), "text")
+    model = language_model.learn(docs.where("not held_out"), MODEL_ORDER)
+    scored = docs.select("doc_id", "held_out", language_model.text_scores("text", model).alias("found"))
+    return scored.select("doc_id", "held_out", "found.n_tokens", "found.n_known",
+                         F.lit(model.tokens).cast("long").alias("train_tokens"), "found.base_score", "found.score",
+                         F.pow(10.0, -F.col("found.score") / F.col("found.n_tokens")).alias("perplexity"))
+
+
+def hard_negative_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors of other labels that are nearly as close to every hundredth one as its own kind.
+
+    Some labels are moved on by one first, so that the labels don't follow from the vectors.
+    """
+    rows = table(spark, data_dir, "embeddings").where(finite(F.col("embedding")))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    steps = rows.select("vec_id", exact_topk.whole_steps("embedding").alias("embedding"), label.alias("label"))
+    return hard_negatives.hard_negatives(steps, F.col("vec_id") % 100 == 0)
