@@ -17,8 +17,9 @@ from agroweather.llm.storage import written
 
 #: One document in so many proposes phrases, which must occur there so often.
 SAMPLE_OF, SAMPLE_LEAST = 8, 2
-#: Bits of the table that marks proposed phrases, whatever their number: 16 MiB.
-MARKS = 1 << 27
+#: The table that marks proposed phrases has a bit for so many characters of text, and at
+#: least and at most so many: 128 KiB to 256 MiB.
+CHARS_A_BIT, FEWEST_BITS, MOST_BITS = 16, 1 << 20, 1 << 31
 #: Texts are counted in groups of about this many characters.
 CHARS_AT_ONCE = 4_000_000
 #: Parts that a group's ranking is first made in, so no task holds a whole group.
@@ -31,16 +32,21 @@ _PLAIN = bytes.maketrans(string.ascii_uppercase.encode() + b"\t.,;:!?\x0b\x0c\r"
 COUNTS = "lang string, size int, phrase string, mark long, n long"
 
 
-def mark_of(hashes: np.ndarray) -> np.ndarray:
-    """The place of a phrase in the table of marks."""
-    return (hashes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - MARKS.bit_length() + 1)
-
-
 class Marks:
     """A bit table of phrases. It may hold a few phrases too many, but never one too few."""
 
-    def __init__(self, bits: np.ndarray | None = None):
-        self.bits = np.zeros(MARKS // 64, np.int64) if bits is None else bits
+    def __init__(self, bits: np.ndarray):
+        self.bits = bits
+
+    @classmethod
+    def for_text(cls, chars: int) -> Marks:
+        """An empty table; its size is a power of two."""
+        wanted = 1 << (chars // CHARS_A_BIT).bit_length()
+        return cls(np.zeros(min(max(wanted, FEWEST_BITS), MOST_BITS) // 64, np.int64))
+
+    def places(self, hashes: np.ndarray) -> np.ndarray:
+        """The bits that stand for some phrases."""
+        return (hashes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(65 - (64 * len(self.bits)).bit_length())
 
     def has(self, marks: np.ndarray) -> np.ndarray:
         return (self.bits[marks >> np.uint64(6)] >> (marks & np.uint64(63)).astype(np.int64)) & 1 > 0
@@ -86,7 +92,7 @@ def phrase_counts(texts: list[str], lang: str, proposed: Marks, counted: Marks |
         start = places[first]
         if size > 1:
             marks_at = marks_at[:-1] * np.uint64(0x100000001B3) + hashes[ids[size - 1:]]
-        marks = mark_of(marks_at[start])
+        marks = proposed.places(marks_at[start])
         new = fresh[start]
         if size in sizes and new.any():
             at = start[new]
@@ -139,13 +145,13 @@ def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4, text_co
     counts what the new phrases add to the border, until none adds any. So the sample
     decides how much is counted, but not the result.
 
-    Proposed phrases reach the tasks as a bit table of a fixed size. The more phrases
-    share a bit, the more are counted needlessly.
+    Proposed phrases reach the tasks as a bit table of a bounded size. Where phrases share a
+    bit, some are counted needlessly.
     """
     texts = docs.select(F.coalesce(F.col(lang_column).cast("string"), F.lit("und")).alias("lang"),
                         F.col(text_column).alias("text")).where("text != ''")
     sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(SAMPLE_OF)) == 0)
-    proposed = Marks()
+    proposed = Marks.for_text(texts.agg(F.sum(F.char_length("text"))).first()[0] or 0)
     for size in range(1, longest):
         proposed = proposed.with_phrases(
             _count(sample, proposed, range(size, size + 1)).where(f"size > 0 and n >= {SAMPLE_LEAST}"))

@@ -168,7 +168,7 @@ def _reaching(ask: pd.DataFrame, blocks: pd.DataFrame) -> np.ndarray:
 def _answers(have: pd.DataFrame, ask: pd.DataFrame, answers: int) -> pd.DataFrame:
     """The best answers of one block to each question."""
     out = [pd.DataFrame(columns=[c.split()[0] for c in ANSWER.split(", ")]).astype("int64")]
-    for block in have.itertuples():
+    for block in have.itertuples() if len(ask) else ():
         order = np.argsort(block.ids)
         ids, labels = block.ids[order], np.asarray(block.labels, object)[order]
         vectors = np.frombuffer(block.vectors, np.int64).reshape(len(ids), -1)[order]

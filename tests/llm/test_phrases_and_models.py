@@ -7,6 +7,7 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -150,7 +151,7 @@ def test_documents_are_scored_by_a_model_of_the_others(docs, tmp_path):
     rows = queries.document_probabilities(docs.sparkSession, str(tmp_path)).collect()
     assert len(rows) == docs.count() - 1
     held = [r for r in rows if r.held_out]
-    assert {r.doc_id for r in held} == {r.doc_id for r in rows if __import__("zlib").crc32(b"%d" % r.doc_id) % 10 == 0}
+    assert {r.doc_id for r in held} == {r.doc_id for r in rows if crc32(b"%d" % r.doc_id) % 10 == 0}
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
     assert all(r.perplexity == pytest.approx(10 ** (-r.score / r.n_tokens)) for r in rows)
 
@@ -192,8 +193,9 @@ def test_hard_negatives_match_all_pairs(spark, monkeypatch):
            (None, [5] * 10, 1), (3, *rows[3])]
     table = spark.createDataFrame([(i, *r) for i, r in rows.items()] + odd, "vec_id long, embedding array<long>, label int")
     extra = table.select("*", F.lit("x").alias("part"), F.lit("y").alias("score"), F.lit(1).alias("block"))
-    found = hard_negatives.hard_negatives(extra, F.col("vec_id") % 20 == 0, 3, 4, 90)
-    assert sorted(map(tuple, found.collect())) == plain_negatives(rows, range(0, 700, 20), 3, 4, 90)
+    for step in (20, 350):  # with 350, most parts have no anchor
+        found = hard_negatives.hard_negatives(extra, F.col("vec_id") % step == 0, 3, 4, 90)
+        assert sorted(map(tuple, found.collect())) == plain_negatives(rows, range(0, 700, step), 3, 4, 90)
     assert hard_negatives.hard_negatives(extra.limit(0), F.lit(True)).collect() == []
 
 
