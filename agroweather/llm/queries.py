@@ -38,10 +38,8 @@ def held_out(doc_id: Column | str, one_in: int = 5) -> Column:
 
 def toxicity_network(spark: SparkSession, data_dir: str) -> toxicity.ToxicityNetwork:
     """The network trained on the labelled documents that are not held out."""
-    known = table(spark, data_dir, "labels").where("doc_id is not null and toxic is not null").where(
-        ~held_out("doc_id")).select("doc_id", "toxic")
-    texts = table(spark, data_dir, "documents").select("doc_id", "text")
-    return toxicity.train_on(texts.join(known, "doc_id"))
+    return toxicity.train_on(table(spark, data_dir, "documents"),
+                             table(spark, data_dir, "labels").where(~held_out("doc_id")))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from agroweather.llm.storage import written
+
 #: Words in a window, and from one window's start to the next.
 WINDOW, STRIDE = 32, 24
 #: Sizes: recurrent state per direction, attention, inputs from words and from characters.
@@ -193,7 +195,7 @@ class ToxicityNetwork:
 
 def train(texts: list[str | None], labels: np.ndarray, steps: int = 300, batch: int = 256, rate: float = 0.01,
           seed: int = 7) -> ToxicityNetwork:
-    """Fit the network to texts with labels 0 and 1.
+    """Fit the network to texts with labels 0 and 1; with one label alone, all texts score 0.
 
     Labels are given for texts, not for windows, and a text is toxic if one window is.
     So the network first learns from any window of a text, and then from the window of
@@ -204,7 +206,7 @@ def train(texts: list[str | None], labels: np.ndarray, steps: int = 300, batch:
     network, rng = ToxicityNetwork(seed), np.random.default_rng(seed)
     labels = np.asarray(labels, np.float32)
     if len(np.unique(labels)) < 2:
-        network.slope, network.shift = 0.0, float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
+        network.slope, network.shift = 0.0, -np.inf
         return network
     windows = Windows(texts)
     words = WordFeatures(windows.words)
@@ -249,18 +251,30 @@ def _calibrated(logits: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return slope, w[1] - slope * centre
 
 
-def train_on(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic",
-             most_texts: int = 1000, seed: int = 7) -> ToxicityNetwork:
-    """Fit the network to a table of labelled texts.
+def train_on(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+             label_column: str = "toxic", most_texts: int = 1000, most_chars: int = 20_000_000,
+             seed: int = 7) -> ToxicityNetwork:
+    """Fit the network to the documents that a table of labels names.
 
     At most ``most_texts`` different texts of each label are used, chosen by a hash of the
-    text, so the training set stays bounded while the table grows, and copies of a text
-    take no other's place. Null labels are left out.
+    text, and of these only as many as have ``most_chars`` characters together; so the
+    training set stays bounded while the tables grow, and copies of a text take no other's
+    place. Ids, lengths and hashes alone choose them; then the chosen texts are read. Null ids
+    and labels are left out. Without texts of both labels there is nothing to tell apart,
+    and the network scores every text 0.
     """
-    named = labelled.select(F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("label"))
-    parts = [named.where(F.col("label") == c).distinct().orderBy(F.xxhash64("text", F.lit(seed))).limit(most_texts)
-             for c in (0, 1)]
-    sample = parts[0].union(parts[1]).toPandas()
+    text = F.col(text_column)
+    known = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label")).where(
+        "id is not null and label in (0, 1)")
+    keyed = docs.select(F.col(id_column).alias("id"), F.xxhash64(text, F.lit(seed)).alias("hash"), text.alias("text"))
+    found = written(keyed.select("id", "hash", F.coalesce(F.char_length("text"), F.lit(0)).alias("chars")).join(
+        known, "id").groupBy("label", "hash").agg(F.min("id").alias("id"), F.min("chars").alias("chars")), "labelled-texts")
+    parts = [found.where(F.col("label") == c).orderBy("hash").limit(most_texts).toPandas() for c in (0, 1)]
+    chosen = pd.concat([p[p["chars"].cumsum() <= most_chars // 2] for p in parts])
+    texts = keyed.where(F.col("id").isin(chosen["id"].tolist())).join(
+        F.broadcast(docs.sparkSession.createDataFrame(chosen[["id", "hash", "label"]], found.select(
+            "id", "hash", "label").schema)), ["id", "hash"]).dropDuplicates(["label", "hash"]).toPandas()
+    sample = texts.sort_values(["label", "hash"])
     return train(sample["text"].tolist(), sample["label"].to_numpy(), seed=seed)
 
 
