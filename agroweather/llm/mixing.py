@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from agroweather.llm.storage import written
+from agroweather.llm.storage import with_stored_place, written
 
 #: A source's documents are dealt into draws cells of about this many, at most CELLS a level.
 CELL_ROWS = 256
@@ -53,36 +53,55 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     source) and ``copies`` to every input row; columns of these names are replaced.
 
     Every document of a source gets the whole copies that the target certainly holds,
-    and one more with probability p, the rest of the target as a share of the source.
-    Documents are ranked by u/(1-u) over p/(1-p) for a uniform u; p is the same for all
-    of a source, so that is the order of u. From the lowest rank up, each document that
-    still fits into the rest of the target gets its extra copy. In the end no document
+    and one more with some probability p: the rest of the target as a share of the source,
+    times the square root of the document's size over the mean size, since a long text
+    fills the target with fewer breaks. Documents are ranked by the random odds u/(1-u) over
+    their inclusion odds p/(1-p), for a uniform u. From the lowest rank up, each document
+    that still fits into the rest of the target gets its extra copy. In the end no document
     left without one would fit.
 
     u comes from a hash of the row's id, source and text, so reruns agree however the
     table is split. Repeated rows share one u and are taken one by one; where only some
-    of them fit, those that come first in the table are taken. ``docs`` must therefore read
-    stored tables. Null sources form one source, null texts have size 0, and an empty
-    table gives an empty result.
+    of them fit, those that come first in a stored file are taken. Null sources form one
+    source, null texts have size 0, and an empty table gives an empty result.
     """
     names = ["size", "source_size", "target", "copies"]
     kept = [c for c in docs.columns if c not in names]
     draw = F.xxhash64(F.lit(seed), *(F.col(c) for c in dict.fromkeys((id_column, source_column, text_column))))
-    marked = docs.select(*kept, word_count(text_column).alias("size"),
-                         (F.shiftrightunsigned(draw, 11) / F.lit(float(1 << 53))).alias("_u"),
-                         F.monotonically_increasing_id().alias("_row"))
+    marked = with_stored_place(docs, "_row").select(
+        *kept, word_count(text_column).alias("size"), (F.shiftrightunsigned(draw, 11) / F.lit(float(1 << 53))).alias("_u"),
+        "_row")
     narrow = written(marked.select(F.struct(F.col(source_column).alias("source")).alias("key"), "_u", "size", "_row"),
                      "mix-sizes")
     plan, taken = _extra_copies(narrow, weights, most_copies)
-    spare = plan.select(F.col("key").alias("_key"), "source_size", "target", "whole", "rest", "cells", "fill")
-    single = taken.select(F.col("key").alias("_of"), F.col("_u").alias("_at"), F.col("size").alias("_size"), "last_row")
-    joined = marked.join(spare, F.struct(F.col(source_column).alias("source")) == F.col("_key")).join(
-        single, (F.col("_key") == F.col("_of")) & (F.col("_u") == F.col("_at")) & (F.col("size") == F.col("_size")),
-        "left")
-    extra = (F.col("rest") > 0) & ((F.col("size") == 0) | (_cell(F.col("cells"), F.col("_u")) < F.col("fill"))
-                                   | F.coalesce(F.col("_row") <= F.col("last_row"), F.lit(False)))
-    copies = F.col("whole") + extra.cast("int")
-    return joined.select(*kept, "size", "source_size", "target", copies.cast("int").alias("copies"))
+    spare = plan.select(F.struct("*").alias("_plan"))
+    single = taken.select(F.struct("*").alias("_taken"))
+    joined = marked.join(spare, F.struct(F.col(source_column).alias("source")) == F.col("_plan.key")).withColumn(
+        "_u", _rank("_u", "size", "_plan")).join(
+        single, (F.col("_plan.key") == F.col("_taken.key")) & (F.col("_u") == F.col("_taken._u"))
+        & (F.col("size") == F.col("_taken.size")), "left")
+    extra = (F.col("_plan.rest") > 0) & (
+        (F.col("size") == 0) | (_cell(F.col("_plan.cells"), F.col("_u")) < F.col("_plan.fill"))
+        | F.coalesce(F.col("_row") <= F.col("_taken.last_row"), F.lit(False)))
+    copies = F.col("_plan.whole") + extra.cast("int")
+    return joined.select(*kept, "size", F.col("_plan.source_size").alias("source_size"),
+                         F.col("_plan.target").alias("target"), copies.cast("int").alias("copies"))
+
+
+def _rank(u: str, size: str, plan: str) -> Column:
+    """A document's random odds over its inclusion odds, brought back to 0 to 1.
+
+    The odds are compared with those of a document of mean size, whose rank is its ``u``; so
+    ranks spread about evenly, whatever the target.
+    """
+    def held(p: Column) -> Column:
+        return F.greatest(F.lit(0.001), F.least(F.lit(0.999), p))
+
+    u, share = F.col(u), F.col(f"{plan}.rest") / F.col(f"{plan}.source_size")
+    mean = F.col(f"{plan}.source_size") / F.col(f"{plan}.rows")
+    usual, own = held(share), held(share * F.sqrt(F.col(size) / mean))
+    low, high = u * usual * (1 - own), (1 - u) * own * (1 - usual)
+    return F.when(F.col(f"{plan}.source_size") > 0, low / (low + high)).otherwise(u)
 
 
 def _cell(cells: Column, u: Column) -> Column:
@@ -104,10 +123,12 @@ def _extra_copies(narrow: DataFrame, weights: tuple[int, ...], most_copies: int)
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     plan = written(
         targets.select(F.struct("source").alias("key"), "source_size", "target")
-        .join(sizes.select("key", F.greatest(F.lit(1), F.floor(F.col("rows") / CELL_ROWS)).alias("cells")), "key")
+        .join(sizes.select("key", "rows", F.greatest(F.lit(1), F.floor(F.col("rows") / CELL_ROWS)).alias("cells")), "key")
         .withColumn("whole", F.floor(ratio).cast("int"))
         .withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size")), "mix-plan")
-    dealt = narrow.join(plan.select("key", "cells", "rest"), "key").where("rest > 0 and size > 0").select(
+    ranked = narrow.join(plan.select("key", "cells", "rest", F.struct("rest", "source_size", "rows").alias("plan")),
+                         "key").withColumn("_u", _rank("_u", "size", "plan"))
+    dealt = ranked.where("rest > 0 and size > 0").select(
         "key", "_u", "size", "rest", _cell(F.col("cells"), F.col("_u")).alias("place"))
     fill = _filling(dealt.groupBy("key", F.col("place.cell").alias("cell")).agg(
         F.sum("size").alias("words"), F.first("rest").alias("rest")), "cell")
@@ -116,7 +137,8 @@ def _extra_copies(narrow: DataFrame, weights: tuple[int, ...], most_copies: int)
         F.sum("size").alias("words"), F.first("rest").alias("rest")), "part", "cell").select(
         "key", F.struct("cell", "part").alias("fill"), F.col("rest").alias("room")), "mix-ends")
     left = dealt.join(ends, "key").where("place >= fill and size <= room").select("key", "_u", "size", "room")
-    return written(plan.join(ends.drop("room"), "key", "left"), "mix-fill"), _last_rows(narrow, _fitting(left))
+    return written(plan.join(ends.drop("room"), "key", "left"), "mix-fill"), _last_rows(
+        ranked.select("key", "_u", "size", "_row"), _fitting(left))
 
 
 def _fitting(left: DataFrame) -> DataFrame:
@@ -155,18 +177,19 @@ def _fitting(left: DataFrame) -> DataFrame:
 
 
 def _last_rows(narrow: DataFrame, taken: DataFrame) -> DataFrame:
-    """Add ``last_row``: the number of the last row taken among repeated ones.
+    """Add ``last_row``: the place of the last row taken among repeated ones.
 
-    Where only some are taken, they are counted by the table's partitions, then one by
-    one in the partition that holds the last.
+    Where only some are taken, they are counted by the table's files, then one by one in the
+    file that holds the last.
     """
     same = ["key", "_u", "size"]
-    whole = taken.where("many = of").select(*same, F.lit((1 << 63) - 1).alias("last_row"))
+    whole = taken.where("many = of").select(*same, F.struct(
+        F.lit((1 << 63) - 1).alias("file"), F.lit((1 << 63) - 1).alias("row")).alias("last_row"))
     some = taken.where("many < of")
     if some.isEmpty():
         return whole
     rows = written(narrow.join(some.select(*same, "many"), same).withColumn(
-        "split", F.shiftrightunsigned("_row", 33)), "mix-repeated")
+        "split", F.col("_row.file")), "mix-repeated")
     counts = rows.groupBy(*same, "many", "split").agg(F.count("*").alias("n"))
     before = F.sum("n").over(Window.partitionBy(*same).orderBy("split")) - F.col("n")
     split = counts.withColumn("before", before).where("before < many and many <= before + n")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from agroweather.llm.storage import written
+from agroweather.llm.storage import with_stored_place, written
 
 #: Bits of an address that one page of the directory is indexed by.
 PAGE_BITS = 12
@@ -26,14 +26,14 @@ def shard_rows(rows: DataFrame, key_columns: list[str], size: Column, most_bytes
     a shard: the address then goes on with bits of each row's own hash, so a key with
     most of the rows is split like any other bucket. A single row above the limit gets
     a shard of its own, the only kind that may exceed it. An empty table gives an empty
-    result. ``rows`` must read stored tables, since a row's own hash follows its place.
+    result. A row's own hash follows its place in the stored table.
     """
     added = ["row_bytes", "shard", "shard_bytes"]
     kept = [c for c in rows.columns if c not in added]
-    own = F.xxhash64(F.lit(1), F.monotonically_increasing_id())
+    own = F.xxhash64(F.lit(1), "_place.file", "_place.row")
     address = F.shiftleft(F.shiftrightunsigned(F.xxhash64(*key_columns), 34), 30).bitwiseOR(
         F.shiftrightunsigned(own, 34))
-    left = rows.select(*kept, F.coalesce(size.cast("long"), F.lit(0).cast("long")).alias("row_bytes"),
+    left = with_stored_place(rows, "_place").select(*kept, F.coalesce(size.cast("long"), F.lit(0).cast("long")).alias("row_bytes"),
                        address.alias("_address"))
     narrow = left.select(F.col("_address").alias("address"), F.col("row_bytes").alias("bytes"))
     shard = bytes_in = F.lit(None)

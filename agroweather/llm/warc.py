@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agroweather.llm.storage import written
+from agroweather.llm.storage import with_stored_place, written
 
 END = b"\r\n"
 CHUNK_BYTES = 1 << 15
@@ -38,14 +38,16 @@ def write_archives(pages: DataFrame, path: str, date: str, least_revisit_bytes:
     page_id is stored (a null counts as smallest; of repeated rows the first); the others
     become ``revisit`` records that refer to it. A null html is an empty payload. Blocks over
     ``SEGMENT_BYTES`` are written as a record and its continuations. ``date`` is the
-    WARC-Date of all records. Further columns are ignored.
+    WARC-Date of all records. Further columns are ignored, and an empty table gives archives
+    without records.
 
-    ``pages`` must read stored tables, since record ids follow a row's place. Records
-    end with two line ends, which Spark's text writer puts after each row.
+    A record's id follows the place of its page in the stored table, so both steps name it
+    alike. Records end with two line ends, which Spark's text writer puts after each row.
     """
-    run = uuid.uuid4().hex[:12]
-    placed = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"),
-                          F.monotonically_increasing_id().alias("place"))
+    run = uuid.uuid4().hex
+    place = F.struct(F.xxhash64(F.lit(run), "place.file").alias("file"), "place.row")
+    placed = with_stored_place(pages, "place").select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"),
+                                                      place.alias("place"))
     keyed = placed.select(F.sha1("html").alias("sha"), F.octet_length("html").alias("size"), "page_id", "place")
     copies = (keyed.where(F.col("size") >= least_revisit_bytes).groupBy("sha")
               .agg(F.min(F.struct("page_id", "place")).alias("first"), F.count("*").alias("n"))
@@ -55,30 +57,40 @@ def write_archives(pages: DataFrame, path: str, date: str, least_revisit_bytes:
 
     def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = zip(batch["page_id"], batch["url"], batch["html"], batch["place"], batch["first"], strict=True)
-            yield pd.DataFrame({"record": [r for row in rows for r in _records(*row, run, date)]})
-
-    (known.select("page_id", "url", "html", "place", F.coalesce(first, F.lit(-1)).alias("first"))
+            names = [[_name(*place) if row >= 0 else None for *place, row in zip(batch[f"{c}_file"], batch[f"{c}_row"],
+                                                                                 batch[f"{c}_row"], strict=True)]
+                     for c in ("own", "first")]
+            rows = zip(batch["page_id"], batch["url"], batch["html"], *names, strict=True)
+            yield pd.DataFrame({"record": [r for row in rows for r in _records(*row, date)]})
+
+    (known.select("page_id", "url", "html", F.col("place.file").alias("own_file"), F.col("place.row").alias("own_row"),
+                  F.coalesce(first["file"], F.lit(0)).alias("first_file"),
+                  F.coalesce(first["row"], F.lit(-1)).alias("first_row"))
      .mapInPandas(records, "record binary").select(F.col("record").cast("string"))
      .write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", RECORDS_A_FILE).text(path))
 
 
-def _name(run: str, place: int, segment: int = 1) -> str:
-    digits = f"{run}{segment:04x}{place:016x}"
+def _name(file: int, row: int) -> str:
+    digits = f"{file % (1 << 64):016x}0000{row:012x}"
     return f"<urn:uuid:{'-'.join(digits[a:b] for a, b in ((0, 8), (8, 12), (12, 16), (16, 20), (20, 32)))}>"
 
 
-def _records(page_id, url, html: str, place: int, first: int, run: str, date: str) -> Iterator[bytes]:
+def _continuation(name: str, segment: int) -> str:
+    """The id of a record's continuation: the number of the segment stands in the fourth group."""
+    return f"{name[:29]}{segment:04x}{name[33:]}"
+
+
+def _records(page_id, url, html: str, name: str, first: str | None, date: str) -> Iterator[bytes]:
     payload = html.encode()
-    fields = {"WARC-Type": "response" if first < 0 else "revisit", "WARC-Record-ID": _name(run, place),
+    fields = {"WARC-Type": "revisit" if first else "response", "WARC-Record-ID": name,
               "WARC-Date": date, "WARC-Payload-Digest": f"sha1:{digest(payload)}",
               "Content-Type": "application/http;msgtype=response"}
     if url is not None:
         fields["WARC-Target-URI"] = " ".join(url.split())
     if not pd.isna(page_id):
         fields["Page-ID"] = int(page_id)
-    if first >= 0:
-        yield _record(fields | {"WARC-Refers-To": _name(run, first), "WARC-Profile": PROFILE}, HTTP_HEAD)
+    if first:
+        yield _record(fields | {"WARC-Refers-To": first, "WARC-Profile": PROFILE}, HTTP_HEAD)
         return
     chunks = (payload[at:at + CHUNK_BYTES] for at in range(0, len(payload), CHUNK_BYTES))
     block = b"".join((HTTP_HEAD, *(b"%x\r\n%b\r\n" % (len(c), c) for c in chunks), b"0\r\n\r\n"))
@@ -88,8 +100,8 @@ def _records(page_id, url, html: str, place: int, first: int, run: str, date: st
     parts = range(0, len(block), SEGMENT_BYTES)
     for segment, at in enumerate(parts, 1):
         own = fields if segment == 1 else {
-            "WARC-Type": "continuation", "WARC-Record-ID": _name(run, place, segment), "WARC-Date": date,
-            "WARC-Segment-Origin-ID": _name(run, place)}
+            "WARC-Type": "continuation", "WARC-Record-ID": _continuation(name, segment), "WARC-Date": date,
+            "WARC-Segment-Origin-ID": name}
         last = {"WARC-Segment-Total-Length": len(block)} if segment == len(parts) else {}
         yield _record(own | {"WARC-Segment-Number": segment} | last, block[at:at + SEGMENT_BYTES])
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import re
@@ -11,7 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from agroweather.llm import licenses, mixing, packing, sharding, simhash, toxicity
+from agroweather.llm import licenses, mixing, packing, sharding, simhash, toxicity, warc
 from agroweather.llm.components import connected_components
 from agroweather.llm.storage import written
 
@@ -117,9 +118,15 @@ def test_mix_tries_every_document_in_turn(spark, monkeypatch):
     rows = [(i, "a " * int(rng.paretovariate(0.7)), "b") for i in range(1500)] + [(5000, "a " * 9000, "c")]
     table = written(spark.createDataFrame(rows, "doc_id long, text string, source string"), "test-mix")
     mixed = mixing.mix_sources(table).where("source = 'b'").withColumn(
-        "u", F.shiftrightunsigned(F.xxhash64(F.lit(7), "doc_id", "source", "text"), 11)).collect()
+        "u", F.shiftrightunsigned(F.xxhash64(F.lit(7), "doc_id", "source", "text"), 11) / 2.0 ** 53).collect()
     whole, room = divmod(mixed[0].target, mixed[0].source_size)
-    for r in sorted(mixed, key=lambda r: r.u):
+    share, mean = room / mixed[0].source_size, mixed[0].source_size / len(mixed)
+
+    def rank(r) -> float:
+        p = min(0.999, max(0.001, share * (r["size"] / mean) ** 0.5))
+        return r.u / (1 - r.u) / (p / (1 - p))
+
+    for r in sorted(mixed, key=rank):
         fits = r["size"] <= room
         assert r.copies == whole + fits
         room -= r["size"] * fits
@@ -160,10 +167,50 @@ def test_shards_stay_below_their_limit(spark, docs):
 
 
 def test_copies_take_no_place_in_the_training_sample(spark, monkeypatch):
-    rows = [(f"{word} text", label) for word in WORDS[:6] for label in (0, 1)] * 10
+    rows = [(f"{word} text", label) for word in WORDS[:12] for label in [WORDS.index(word) % 2]] * 10
     monkeypatch.setattr(toxicity, "train", lambda texts, labels, seed: sorted(zip(texts, labels.tolist(), strict=True)))
-    sample = toxicity.train_on(spark.createDataFrame(rows, "text string, toxic int"), most_texts=6)
-    assert sample == sorted(set(rows))
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(rows)] * 2 + [(None, "x"), (900, None)],
+                                 "doc_id long, text string")
+    labels = spark.createDataFrame([(i, y, "x") for i, (_, y) in enumerate(rows)] + [(None, 1, ""), (3000, 1, ""), (1, None, "")],
+                                   "doc_id long, toxic int, text string")
+    assert toxicity.train_on(docs, labels, most_texts=6) == sorted(set(rows))
+    assert len(toxicity.train_on(docs, labels, most_texts=6, most_chars=60)) == 6
+
+
+@pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0)], [(1, 1), (2, 1)]])
+def test_without_labels_of_both_kinds_no_text_is_toxic(spark, docs, labels):
+    network = toxicity.train_on(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+    scores = docs.select(toxicity.toxicity("text", network).alias("score"))
+    assert {r.score for r in scores.collect()} == {0.0}
+
+
+def test_results_do_not_depend_on_how_spark_splits_a_table(spark, monkeypatch, scratch_dir):
+    sizes = itertools.cycle(("2k", "64m", "9k"))
+
+    def written_and_split_anew(df, name):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", next(sizes))
+        return written(df, name)
+
+    for module in (mixing, sharding, warc):
+        monkeypatch.setattr(module, "written", written_and_split_anew)
+    try:
+        rows = written(spark.createDataFrame([(1, "a b c", "b", "u", "p")] * 1000 + [(2, "a " * 3000, "c", "u", "q")],
+                                             "doc_id long, text string, source string, url string, html string")
+                       .repartition(25), "test-split")
+        mixed = mixing.mix_sources(rows, weights=(1, 3)).where("source = 'b'").groupBy("copies").count().collect()
+        assert {r.copies: r["count"] for r in mixed} == {0: 500, 1: 500}
+        shards = sharding.shard_rows(rows, ["doc_id"], F.lit(10), 500).groupBy("shard").agg(
+            F.sum("row_bytes").alias("held"), F.max("shard_bytes").alias("said")).collect()
+        assert all(r.held == r.said <= 500 for r in shards)
+        pages = written(spark.range(2000).selectExpr("id as page_id", "'u' as url", "string(id div 2) as html").repartition(25),
+                        "test-split")
+        warc.write_archives(pages, f"{scratch_dir}/split-archives", date="2025-01-01T00:00:00Z")
+        found = warc.read_archives(spark, f"{scratch_dir}/split-archives").collect()
+        known = {r.record_id: r.page_id for r in found if r.type == "response"}
+        assert len(known) == 1000 and len(found) == 2000
+        assert all(known[r.refers_to_record] == r.page_id - 1 for r in found if r.type == "revisit")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
 def test_written_shards_hold_every_row(spark, docs, scratch_dir):
