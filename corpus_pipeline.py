@@ -33,10 +33,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take as many whole copies of each document as the mix of sources wants."""
-    mixed = mixing.mix_sources(docs)
-    copies = F.explode(F.array_repeat(F.lit(0), F.col("copies")))
-    return mixed.where("copies > 0").select(*docs.columns, copies.alias("_copy")).drop("_copy")
+    """Take as many whole copies of each document as the mix of sources wants.
+
+    All columns stay as they are, whatever their names.
+    """
+    mixed = mixing.mix_sources(docs.select("doc_id", "text", "source", F.struct("*").alias("doc")))
+    return mixed.select(F.explode(F.array_repeat("doc", F.col("copies"))).alias("doc")).select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
