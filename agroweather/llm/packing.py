@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 #: Sequences that a task keeps open at once.
 OPEN_SEQUENCES = 1024
 #: Words whose ids a task remembers; the memory starts afresh beyond it.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 #: New words that the tokenizer gets in one call.
 WORDS_AT_ONCE = 500
 #: Documents are tokenised in groups of about this many characters.
-CHARS_AT_ONCE = 2_000_000
+CHARS_AT_ONCE = 1_000_000
 
 
 class OpenSequences:

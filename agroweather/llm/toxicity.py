@@ -21,7 +21,7 @@ WINDOW, STRIDE = 32, 24
 STATE, ATTEND, WORD_INPUTS, CHAR_INPUTS = 8, 8, 8, 8
 WORD_BUCKETS, GRAM_BUCKETS = 1 << 13, 1 << 14
 #: Texts are scored in groups of about this many characters, windows in groups of this many.
-CHARS_AT_ONCE, WINDOWS_AT_ONCE = 3_000_000, 2048
+CHARS_AT_ONCE, WINDOWS_AT_ONCE = 1_000_000, 2048
 
 _SPACED = (string.punctuation + string.digits).encode()
 _CLEAN = bytes.maketrans(string.ascii_uppercase.encode() + _SPACED,
