@@ -20,6 +20,8 @@ SAMPLE_OF, SAMPLE_LEAST = 8, 2
 #: The table that marks proposed phrases has a bit for so many characters of text, and at
 #: least and at most so many: 128 KiB to 256 MiB.
 CHARS_A_BIT, FEWEST_BITS, MOST_BITS = 16, 1 << 20, 1 << 31
+#: Bits of that table that one task sets.
+PAGE_BITS = 1 << 20
 #: Texts are counted in groups of about this many characters.
 CHARS_AT_ONCE = 4_000_000
 #: Parts that a group's ranking is first made in, so no task holds a whole group.
@@ -52,11 +54,17 @@ class Marks:
         return (self.bits[marks >> np.uint64(6)] >> (marks & np.uint64(63)).astype(np.int64)) & 1 > 0
 
     def with_phrases(self, phrases: DataFrame) -> Marks:
-        """Also mark the phrases of a table with ``mark``; Spark sets the bits, 64 a row."""
-        bit = F.expr("shiftleft(1L, cast(mark & 63 as int))")
-        rows = phrases.groupBy(F.shiftright("mark", 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toPandas()
+        """Also mark the phrases of a table with ``mark``. Tasks set the bits, a page each."""
+
+        def page(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+            marked = np.zeros(PAGE_BITS, bool)
+            marked[group["mark"].to_numpy() % PAGE_BITS] = True
+            return pd.DataFrame({"page": [key[0]], "bits": [np.packbits(marked, bitorder="little").tobytes()]})
+
+        pages = phrases.select("mark", F.expr(f"mark div {PAGE_BITS}").alias("page")).groupBy("page")
         bits = self.bits.copy()
-        bits[rows["at"].to_numpy(np.int64)] |= rows["bits"].to_numpy(np.int64)
+        for row in pages.applyInPandas(page, "page long, bits binary").toLocalIterator():
+            bits[row.page * PAGE_BITS // 64:(row.page + 1) * PAGE_BITS // 64] |= np.frombuffer(row.bits, np.int64)
         return Marks(bits)
 
 
