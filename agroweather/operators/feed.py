@@ -78,6 +78,23 @@ def latest_daily(feed: DataFrame) -> DataFrame:
     return wide_by_parameter(latest_values(feed), "max")
 
 
+def newest_readings(feed: DataFrame) -> DataFrame:
+    """One row per site and date with the newest usable record of each measure.
+
+    A measure is a struct ``received_at, record_id, value``. Of two such rows for one key
+    the greater struct is the newer record, so they merge in any order, and a
+    redelivered record changes nothing (see ``merge_newest``).
+    """
+    record = F.struct("received_at", "record_id", "value")
+    return usable_records(feed).where(F.col("parameter").isin(MEASURES)).groupBy(*KEY).agg(
+        *[F.max(F.when(F.col("parameter") == m, record)).alias(m) for m in MEASURES])
+
+
+def merge_newest(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Newest records of two tables made by ``newest_readings``."""
+    return stored.unionByName(changes).groupBy(*KEY).agg(*[F.max(m).alias(m) for m in MEASURES])
+
+
 def merge_into_daily(target: DataFrame, source_wide: DataFrame) -> DataFrame:
     """Upsert: source values replace matching target measures; source days the
     target lacks become new rows.

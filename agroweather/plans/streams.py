@@ -1,8 +1,8 @@
-"""Streaming jobs: each drains the available input through an exactly-once
-batch log (see ``agroweather.streaming.log``) and returns its current result.
+"""Streaming jobs: each takes in what has arrived and returns its current result.
 
-Rerunning a job with the same ``out_dir`` resumes from its checkpoint: input
-already logged is neither lost nor counted twice.
+Results are stored tables that a batch changes only where it must (see
+``agroweather.streaming.buckets``). Rerunning a job with the same ``out_dir`` resumes from
+its checkpoint: no input is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -14,31 +14,27 @@ from pyspark.sql import types as T
 from agroweather.functions.dates import day_start_micros, parse_compact_dates
 from agroweather.operators import documents as docs_ops
 from agroweather.operators.cleaning import clean_daily
-from agroweather.operators.feed import latest_daily
-from agroweather.operators.features import daily_features
-from agroweather.operators.labels import label_days
+from agroweather.operators.feed import merge_newest, newest_readings
+from agroweather.operators.features import DAILY_FEATURES
+from agroweather.operators.labels import LABEL_HELPERS, irrigation_flags, refresh_windows
 from agroweather.plans.common import output_dir
-from agroweather.plans.documents import daily_from_documents
-from agroweather.schemas import (DAILY_COLUMNS, DAILY_READINGS_SCHEMA, POINT_DOCS_SCHEMA, SITE,
+from agroweather.schemas import (DAILY_COLUMNS, DAILY_READINGS_SCHEMA, MEASURES, ORDER_COLUMN, POINT_DOCS_SCHEMA, SITE,
                                  WEATHER_FEED_SCHEMA)
 from agroweather.sources.sinks import write_table
-from agroweather.sources.tables import stored_order, table_path
-from agroweather.streaming.log import read_log, run_to_log, stream_source
+from agroweather.sources.tables import table_path
+from agroweather.streaming.buckets import BucketedTable
+from agroweather.streaming.log import read_log, run_batches, run_to_log, stream_source
 
-ORDERED_DAILY_SCHEMA = T.StructType(DAILY_READINGS_SCHEMA.fields + [
-    T.StructField("src_file", T.StringType()), T.StructField("src_row", T.LongType())])
+STREAM_ORDER = T.StructType([T.StructField("batch", T.LongType()), T.StructField("file", T.StringType()),
+                             T.StructField("row", T.LongType())])
 ROLLING_COLUMNS = ["date", "latitude", "longitude", "T2M", "PRECTOTCORR", "T2M_7d_avg", "T2M_30d_avg",
                    "PRECTOTCORR_7d_sum", "PRECTOTCORR_30d_sum", "GDD", "year", "Cumulative_GDD_year"]
 
 
-def _drain(spark: SparkSession, data_dir: str, table: str, schema: T.StructType, out: str,
-           max_files: int | None, with_order: bool = False, on_batch=None) -> DataFrame:
-    source = stream_source(spark, table_path(data_dir, table), schema, max_files, with_order)
-    run_to_log(source, f"{out}/log", f"{out}/checkpoint", on_batch)
-    full = T.StructType(schema.fields + ([T.StructField("src_file", T.StringType()),
-                                          T.StructField("src_row", T.LongType())] if with_order else []))
-    log = read_log(spark, f"{out}/log", full)
-    return stored_order(log, "src_file", "src_row") if with_order else log
+def measure_schema(fields: str) -> T.StructType:
+    """A row per site and date with a struct of ``fields`` for each measure."""
+    measures = ", ".join(f"{m} struct<{fields}>" for m in MEASURES)
+    return T.StructType.fromDDL(f"date date, latitude double, longitude double, {measures}")
 
 
 def stream_feed_arrivals(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -46,7 +42,9 @@ def stream_feed_arrivals(spark: SparkSession, data_dir: str, out_dir: str | None
     """Arrivals per UTC day of ``received_at``: distinct records, distinct
     sites and late records; no record is dropped for lateness."""
     out = output_dir(spark, "stream_feed_arrivals", out_dir)
-    log = _drain(spark, data_dir, "weather_feed", WEATHER_FEED_SCHEMA, out, max_files_per_trigger)
+    run_to_log(stream_source(spark, table_path(data_dir, "weather_feed"), WEATHER_FEED_SCHEMA, max_files_per_trigger),
+               f"{out}/log", f"{out}/checkpoint")
+    log = read_log(spark, f"{out}/log", WEATHER_FEED_SCHEMA)
     records = log.groupBy("record_id").agg(*[F.any_value(c).alias(c) for c in
                                              ["received_at", "latitude", "longitude", "day"]])
     date = parse_compact_dates(F.col("day"))
@@ -60,72 +58,102 @@ def stream_feed_arrivals(spark: SparkSession, data_dir: str, out_dir: str | None
                                      "late_records"), f"{out}/arrivals")
 
 
+def _values(table: BucketedTable, spark: SparkSession, value) -> DataFrame:
+    """The daily table behind a stored table that keeps a struct per measure."""
+    return table.read(spark).select("date", *SITE, *[value(m).alias(m) for m in MEASURES]).select(*DAILY_COLUMNS)
+
+
 def stream_feed_to_daily(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Daily wide table of the latest revision of each measure."""
+    """Daily wide table of the latest revision of each measure.
+
+    The table keeps each measure's newest record. A batch is folded into the buckets of
+    the sites it brings; earlier batches are not read again.
+    """
     out = output_dir(spark, "stream_feed_to_daily", out_dir)
-    log = _drain(spark, data_dir, "weather_feed", WEATHER_FEED_SCHEMA, out, max_files_per_trigger)
-    return write_table(latest_daily(log.drop("batch_id")).select(*DAILY_COLUMNS), f"{out}/daily")
+    table = BucketedTable(f"{out}/daily", measure_schema("received_at: timestamp, record_id: bigint, value: double"), SITE)
+    source = stream_source(spark, table_path(data_dir, "weather_feed"), WEATHER_FEED_SCHEMA, max_files_per_trigger)
+    run_batches(source, f"{out}/checkpoint", lambda batch, n: table.update(n, newest_readings(batch), merge_newest))
+    return _values(table, spark, lambda m: F.col(f"{m}.value"))
 
 
 def stream_document_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Daily table of all valid documents received so far, each counted once;
-    invalid documents are quarantined as they arrive."""
+    """Daily table of all valid documents received so far.
+
+    Each body is parsed once, when it arrives: invalid documents are quarantined, and the
+    values of the others are added to the stored sums and counts that the means come from.
+    """
     out = output_dir(spark, "stream_document_ingest", out_dir)
+    table = BucketedTable(f"{out}/daily", measure_schema("total: double, n: bigint"), SITE)
+
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        parsed = write_table(docs_ops.parse_documents(batch), f"{out}/parsed/batch_id={batch_id}")
+        write_table(docs_ops.rejected(parsed), f"{out}/rejected/batch_id={batch_id}")
+        table.update(batch_id, docs_ops.value_sums(docs_ops.flatten(docs_ops.valid(parsed))), docs_ops.merge_sums)
+
+    source = stream_source(spark, table_path(data_dir, "point_docs"), POINT_DOCS_SCHEMA, max_files_per_trigger)
+    run_batches(source, f"{out}/checkpoint", ingest)
+    return _values(table, spark, lambda m: F.try_divide(f"{m}.total", f"{m}.n"))
+
 
-    def quarantine(batch: DataFrame, batch_id: int) -> None:
-        bad = docs_ops.rejected(docs_ops.parse_documents(batch))
-        bad.write.mode("overwrite").parquet(f"{out}/rejected/batch_id={batch_id}")
+def _windows_table(path: str) -> BucketedTable:
+    """Cleaned daily rows with the windows that the rules need, in buckets of sites."""
+    doubles = [c for c in (*MEASURES, *DAILY_FEATURES, *LABEL_HELPERS) if c != "year"]
+    return BucketedTable(path, T.StructType(
+        [T.StructField("date", T.DateType()), T.StructField("latitude", T.DoubleType()),
+         T.StructField("longitude", T.DoubleType()), *[T.StructField(c, T.DoubleType()) for c in doubles],
+         T.StructField("year", T.IntegerType()), T.StructField("irrigation_flag", T.IntegerType()),
+         T.StructField(ORDER_COLUMN, STREAM_ORDER)]), SITE)
 
-    log = _drain(spark, data_dir, "point_docs", POINT_DOCS_SCHEMA, out, max_files_per_trigger,
-                 on_batch=quarantine)
-    once = log.drop("batch_id").dropDuplicates(["doc_id"])
-    return write_table(daily_from_documents(once), f"{out}/daily")
 
+def _daily_batches(spark: SparkSession, data_dir: str, out: str, max_files: int | None, on_batch) -> None:
+    """Hand over the cleaned rows of each batch; a row's order is its batch, file and place."""
+    source = stream_source(spark, table_path(data_dir, "daily_readings"), DAILY_READINGS_SCHEMA, max_files, True)
 
-def _logged_daily(spark: SparkSession, data_dir: str, out: str, max_files: int | None) -> DataFrame:
-    log = _drain(spark, data_dir, "daily_readings", DAILY_READINGS_SCHEMA, out, max_files, with_order=True)
-    return log.drop("batch_id")
+    def cleaned(batch: DataFrame, batch_id: int) -> None:
+        order = F.struct(F.lit(batch_id).cast("long").alias("batch"), "src_file", "src_row").cast(STREAM_ORDER)
+        rows = clean_daily(batch.withColumn(ORDER_COLUMN, order).drop("src_file", "src_row"))
+        on_batch(rows.select(*DAILY_COLUMNS, ORDER_COLUMN), batch_id)
+
+    run_batches(source, f"{out}/checkpoint", cleaned)
 
 
 def stream_rolling_features(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Rolling features over every daily row received so far; a late row
-    changes the windows of the rows after it."""
-    out = output_dir(spark, "stream_rolling_features", out_dir)
-    rows = _logged_daily(spark, data_dir, out, max_files_per_trigger)
-    return write_table(daily_features(clean_daily(rows)).select(*ROLLING_COLUMNS), f"{out}/features")
+    """Rolling features over every daily row received so far.
 
-
-def _alerts(rows: DataFrame) -> DataFrame:
-    labeled = label_days(daily_features(clean_daily(rows)))
-    return labeled.where(F.col("irrigation_flag") == 1).select(*SITE, "date").distinct()
+    They are stored by site. A batch redoes the windows of the sites it brings, from the
+    earliest new date on; so a late row changes those after it, and nothing before.
+    """
+    out = output_dir(spark, "stream_rolling_features", out_dir)
+    table = _windows_table(f"{out}/features")
+    _daily_batches(spark, data_dir, out, max_files_per_trigger, lambda rows, n: table.update(n, rows, refresh_windows))
+    return table.read(spark).select(*ROLLING_COLUMNS)
 
 
 def stream_irrigation_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Current irrigation alerts (site and date) over every daily row received.
 
-    After each batch the alerts of the sites it touched are recomputed from
-    their logged history and compared with the previous batch's set; the
-    additions and withdrawals are published under ``changes``.
+    Rule windows are stored by site and redone from the earliest new date on. The flags of
+    a rewritten bucket then follow from the stored windows and each site's sunny cut-off.
+    They are compared with the flags stored before, and the alerts that a batch adds
+    or withdraws are published under ``changes``.
     """
     out = output_dir(spark, "stream_irrigation_alerts", out_dir)
-    log_path = f"{out}/log"
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        history = stored_order(read_log(spark, log_path, T.StructType(
-            ORDERED_DAILY_SCHEMA.fields + [T.StructField("batch_id", T.IntegerType())])), "src_file", "src_row")
-        touched = batch.select(*SITE).where(F.col("latitude").isNotNull()).distinct()
-        rows = history.join(touched, SITE, "left_semi")
-        now = _alerts(rows.where(F.col("batch_id") <= batch_id).drop("batch_id"))
-        before = _alerts(rows.where(F.col("batch_id") < batch_id).drop("batch_id"))
+    table = _windows_table(f"{out}/windows")
+
+    def alerts(rows: DataFrame) -> DataFrame:
+        return rows.where("irrigation_flag = 1").select(*SITE, "date").distinct()
+
+    def publish(rows: DataFrame, batch_id: int) -> None:
+        touched = table.update(batch_id, rows, lambda old, new: irrigation_flags(refresh_windows(old, new)))
+        before = alerts(table.read(rows.sparkSession, batch_id, touched))
+        now = alerts(table.read(rows.sparkSession, batch_id + 1, touched))
         added = now.join(before, [*SITE, "date"], "left_anti").withColumn("change", F.lit("added"))
         gone = before.join(now, [*SITE, "date"], "left_anti").withColumn("change", F.lit("withdrawn"))
-        added.unionByName(gone).write.mode("overwrite").parquet(f"{out}/changes/batch_id={batch_id}")
-
-    rows = _drain(spark, data_dir, "daily_readings", DAILY_READINGS_SCHEMA, out, max_files_per_trigger,
-                  with_order=True, on_batch=publish).drop("batch_id")
-    return write_table(_alerts(rows), f"{out}/alerts")
+        write_table(added.unionByName(gone), f"{out}/changes/batch_id={batch_id}")
 
+    _daily_batches(spark, data_dir, out, max_files_per_trigger, publish)
+    return alerts(table.read(spark))

@@ -32,19 +32,21 @@ def stream_source(spark: SparkSession, path: str, schema: T.StructType,
     return df
 
 
-def run_to_log(source: DataFrame, log_path: str, checkpoint: str,
-               on_batch: Callable[[DataFrame, int], None] | None = None) -> None:
-    """Drain everything currently available from ``source`` into the log.
-
-    ``on_batch`` runs after a batch is logged (for example to publish changes
-    derived from it); it must itself be idempotent per batch id.
-    """
+def run_to_log(source: DataFrame, log_path: str, checkpoint: str) -> None:
+    """Drain everything currently available from ``source`` into the log."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
-        if on_batch is not None:
-            on_batch(batch, batch_id)
 
-    query = (source.writeStream.foreachBatch(write_batch)
+    run_batches(source, checkpoint, write_batch)
+
+
+def run_batches(source: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None]) -> None:
+    """Hand everything currently available from ``source`` to ``on_batch``, batch by batch.
+
+    A batch that was interrupted comes again with the same id and rows, so ``on_batch``
+    must then give the same result.
+    """
+    query = (source.writeStream.foreachBatch(on_batch)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
