@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from agroweather.operators.isotonic import apply_blocks, monotone_blocks
 from agroweather.operators.ranking import add_before
 
 # Action thresholds scanned when tuning: 0.30 to 0.80 in 26 steps, each
@@ -246,31 +247,11 @@ def reliability(pairs: DataFrame, bands: int = 10) -> DataFrame:
 def isotonic_maps(pairs: DataFrame, groups: list[str] | None = None) -> DataFrame:
     """Non-decreasing least-squares map from probability to label frequency.
 
-    Rows are pooled per distinct probability (weight = rows, label = mean), and
-    MLlib's isotonic regression, which runs pool-adjacent-violators in parallel
-    over sorted partitions, is fitted per group; the number of groups is small
-    (models times labels).  Returns one row per group and distinct probability.
+    Rows are counted per distinct probability and pooled by ``monotone_blocks``. Returns one
+    row per group and distinct probability.
     """
-    from pyspark.ml.regression import IsotonicRegression
-
     groups = groups or ["model", "label"]
-    pooled = pairs.where(_valid(F.col("prob"))).groupBy(*groups, "prob").agg(
-        F.count(F.lit(1)).alias("rows"), F.avg(F.col("y").cast("double")).alias("freq"))
-    pooled = pooled.withColumn("w", F.col("rows").cast("double"))
-    keys = [tuple(r) for r in pooled.select(*groups).distinct().collect()]
-    parts = []
-    for key in keys:
-        cond = None
-        for g, v in zip(groups, key):
-            c = F.col(g) == F.lit(v)
-            cond = c if cond is None else cond & c
-        part = pooled.where(cond)
-        model = IsotonicRegression(featuresCol="prob", labelCol="freq", weightCol="w",
-                                   predictionCol="calibrated").fit(part)
-        parts.append(model.transform(part).select(*groups, "prob", "rows", "calibrated"))
-    if not parts:
-        return pooled.select(*groups, "prob", "rows", F.lit(None).cast("double").alias("calibrated")).limit(0)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    counts = pairs.where(_valid(F.col("prob"))).groupBy(*groups, "prob").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(F.col("y").cast("double")).alias("total"))
+    blocks = monotone_blocks(counts.withColumnRenamed("rows", "weight"), groups)
+    return apply_blocks(counts, blocks, groups).select(*groups, "prob", "rows", "calibrated")
