@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import string
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import count
 
 import numpy as np
@@ -23,7 +23,7 @@ CHARS_A_BIT, FEWEST_BITS, MOST_BITS = 16, 1 << 20, 1 << 31
 #: Bits of that table that one task sets.
 PAGE_BITS = 1 << 20
 #: Texts are counted in groups of about this many characters.
-CHARS_AT_ONCE = 4_000_000
+CHARS_AT_ONCE = 2_000_000
 #: Parts that a group's ranking is first made in, so no task holds a whole group.
 RANKING_PARTS = 64
 
@@ -31,7 +31,21 @@ RANKING_PARTS = 64
 _BREAK = b"\xff"
 _PLAIN = bytes.maketrans(string.ascii_uppercase.encode() + b"\t.,;:!?\x0b\x0c\r",
                          string.ascii_lowercase.encode() + b" " + b"\n" * 9)
-COUNTS = "lang string, size int, phrase string, mark long, n long"
+COUNTS = "lang string, phrase string, n long"
+_STEP = np.uint64(0x100000001B3)
+
+
+def word_hashes(words: Iterable[bytes], lang: str) -> np.ndarray:
+    seed = xxhash.xxh32_intdigest(lang)
+    return np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in words), np.uint64)
+
+
+def phrase_hash(phrase: str, lang: str) -> int:
+    """The hash that ``phrase_counts`` works out for a phrase, step by step."""
+    total = 0
+    for word in word_hashes(phrase.encode().split(b" "), lang).tolist():
+        total = (total * int(_STEP) + word) % (1 << 64)
+    return total
 
 
 class Marks:
@@ -46,22 +60,31 @@ class Marks:
         wanted = 1 << (chars // CHARS_A_BIT).bit_length()
         return cls(np.zeros(min(max(wanted, FEWEST_BITS), MOST_BITS) // 64, np.int64))
 
-    def places(self, hashes: np.ndarray) -> np.ndarray:
-        """The bits that stand for some phrases."""
-        return (hashes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(65 - (64 * len(self.bits)).bit_length())
+    @property
+    def places_of(self) -> Callable[[np.ndarray], np.ndarray]:
+        """Gives the bits that stand for phrases with some hashes."""
+        shift = np.uint64(65 - (64 * len(self.bits)).bit_length())
+        return lambda hashes: (hashes * np.uint64(0x9E3779B97F4A7C15)) >> shift
 
     def has(self, marks: np.ndarray) -> np.ndarray:
         return (self.bits[marks >> np.uint64(6)] >> (marks & np.uint64(63)).astype(np.int64)) & 1 > 0
 
     def with_phrases(self, phrases: DataFrame) -> Marks:
-        """Also mark the phrases of a table with ``mark``. Tasks set the bits, a page each."""
+        """Also mark the phrases of a table ``lang, phrase``. Tasks set the bits, a page each."""
+        own = self.places_of
+
+        @F.pandas_udf("long")
+        def mark(langs: pd.Series, words: pd.Series) -> pd.Series:
+            hashes = np.fromiter(map(phrase_hash, words, langs), np.uint64, len(words))
+            return pd.Series(own(hashes).astype(np.int64))
 
         def page(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
             marked = np.zeros(PAGE_BITS, bool)
             marked[group["mark"].to_numpy() % PAGE_BITS] = True
             return pd.DataFrame({"page": [key[0]], "bits": [np.packbits(marked, bitorder="little").tobytes()]})
 
-        pages = phrases.select("mark", F.expr(f"mark div {PAGE_BITS}").alias("page")).groupBy("page")
+        pages = phrases.select(mark("lang", "phrase").alias("mark")).withColumn(
+            "page", F.expr(f"mark div {PAGE_BITS}")).groupBy("page")
         bits = self.bits.copy()
         for row in pages.applyInPandas(page, "page long, bits binary").toLocalIterator():
             bits[row.page * PAGE_BITS // 64:(row.page + 1) * PAGE_BITS // 64] |= np.frombuffer(row.bits, np.int64)
@@ -69,8 +92,8 @@ class Marks:
 
 
 def phrase_counts(texts: list[str], lang: str, proposed: Marks, counted: Marks | None, sizes: range,
-                  ) -> Iterator[tuple[int, list[str], np.ndarray, np.ndarray]]:
-    """Count the phrases of some texts, by number of words: ``size, phrases, marks, counts``.
+                  ) -> Iterator[tuple[int, list[str], np.ndarray]]:
+    """Count the phrases of some texts, by number of words: ``size, phrases, counts``.
 
     A phrase counts if it is one word or if both the phrase without its last word and the
     one without its first are proposed: these are the proposed phrases and their border.
@@ -80,8 +103,7 @@ def phrase_counts(texts: list[str], lang: str, proposed: Marks, counted: Marks |
     known = defaultdict(count().__next__)
     known[_BREAK]
     ids = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
-    names, seed = [w.decode("utf-8", "replace") for w in known], xxhash.xxh32_intdigest(lang)
-    hashes = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in known), np.uint64, len(known))
+    names, hashes = [w.decode("utf-8", "replace") for w in known], word_hashes(known, lang)
     # Per place, the number of the phrase that starts there (-1: none) and its hash.
     rank, marks_at = np.where(ids > 0, ids, -1), hashes[ids]
     good = old = None
@@ -99,13 +121,13 @@ def phrase_counts(texts: list[str], lang: str, proposed: Marks, counted: Marks |
         _, first, number, n = np.unique(code, return_index=True, return_inverse=True, return_counts=True)
         start = places[first]
         if size > 1:
-            marks_at = marks_at[:-1] * np.uint64(0x100000001B3) + hashes[ids[size - 1:]]
-        marks = proposed.places(marks_at[start])
+            marks_at = marks_at[:-1] * _STEP + hashes[ids[size - 1:]]
+        marks = proposed.places_of(marks_at[start])
         new = fresh[start]
         if size in sizes and new.any():
             at = start[new]
             columns = [[names[i] for i in ids[at + k]] for k in range(size)]
-            yield size, columns[0] if size == 1 else list(map(" ".join, zip(*columns, strict=True))), marks[new], n[new]
+            yield size, columns[0] if size == 1 else list(map(" ".join, zip(*columns, strict=True))), n[new]
         length = len(ids) - size + 1
         rank, good = np.full(length, -1), np.zeros(length, bool)
         rank[places], good[places] = number, proposed.has(marks)[number]
@@ -115,10 +137,7 @@ def phrase_counts(texts: list[str], lang: str, proposed: Marks, counted: Marks |
 
 
 def _count(texts: DataFrame, proposed: Marks, sizes: range, counted: Marks | None = None) -> DataFrame:
-    """Sum the counts of phrases over a table ``lang, text``.
-
-    A row with size 0 gives all words of a language.
-    """
+    """Sum the counts of phrases over a table ``lang, text``; the empty phrase stands for all words."""
     context = texts.sparkSession.sparkContext
     tables = context.broadcast((proposed.bits, None if counted is None else counted.bits))
 
@@ -127,13 +146,13 @@ def _count(texts: DataFrame, proposed: Marks, sizes: range, counted: Marks | Non
         for batch in batches:
             for lang, rows in batch.groupby("lang", sort=False):
                 for _, part in rows.groupby(rows["text"].str.len().cumsum() // CHARS_AT_ONCE, sort=False):
-                    for size, phrases, at, n in phrase_counts(part["text"].tolist(), lang, marks, seen, sizes):
+                    for size, phrases, n in phrase_counts(part["text"].tolist(), lang, marks, seen, sizes):
                         if size == 1:
-                            yield pd.DataFrame({"lang": [lang], "size": 0, "phrase": "", "mark": 0, "n": n.sum()})
-                        yield pd.DataFrame({"lang": lang, "size": size, "phrase": phrases,
-                                            "mark": at.astype(np.int64), "n": n})
+                            yield pd.DataFrame({"lang": [lang], "phrase": [""], "n": [n.sum()]})
+                        yield pd.DataFrame({"lang": lang, "phrase": phrases, "n": n})
 
-    return texts.mapInPandas(counts, COUNTS).groupBy("lang", "size", "phrase", "mark").agg(F.sum("n").alias("n"))
+    size = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
+    return texts.mapInPandas(counts, COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n")).withColumn("size", size)
 
 
 def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4, text_column: str = "text",
@@ -169,7 +188,7 @@ def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4, text_co
         found = new if found is None else found.union(new)
         counted, proposed = proposed, proposed.with_phrases(new.where(f"size between 1 and {longest - 1}"))
         if np.array_equal(counted.bits, proposed.bits):
-            return found.drop("mark")
+            return found
         sizes = range(2, longest + 1)
 
 
