@@ -5,11 +5,12 @@ from __future__ import annotations
 import string
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,8 +23,8 @@ SAMPLE_OF, SAMPLE_LEAST = 8, 2
 CHARS_A_BIT, FEWEST_BITS, MOST_BITS = 16, 1 << 20, 1 << 31
 #: Bits of that table that one task sets.
 PAGE_BITS = 1 << 20
-#: Texts are counted in groups of about this many characters.
-CHARS_AT_ONCE = 2_000_000
+#: Texts are taken in groups of about this many characters and counted by language.
+CHARS_AT_ONCE = 6_000_000
 #: Parts that a group's ranking is first made in, so no task holds a whole group.
 RANKING_PARTS = 64
 
@@ -136,23 +137,29 @@ def phrase_counts(texts: list[str], lang: str, proposed: Marks, counted: Marks |
             old[places] = counted.has(marks)[number]
 
 
-def _count(texts: DataFrame, proposed: Marks, sizes: range, counted: Marks | None = None) -> DataFrame:
-    """Sum the counts of phrases over a table ``lang, text``; the empty phrase stands for all words."""
+def _count(texts: DataFrame, proposed: Marks, sizes: range, counted: Marks | None = None) -> tuple[DataFrame, Broadcast]:
+    """Sum the counts of phrases over a table ``lang, text``; the empty phrase stands for all words.
+
+    Also returns the tables of marks that the tasks were sent, to be dropped after use.
+    """
     context = texts.sparkSession.sparkContext
     tables = context.broadcast((proposed.bits, None if counted is None else counted.bits))
 
     def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         marks, seen = (None if bits is None else Marks(bits) for bits in tables.value)
         for batch in batches:
-            for lang, rows in batch.groupby("lang", sort=False):
-                for _, part in rows.groupby(rows["text"].str.len().cumsum() // CHARS_AT_ONCE, sort=False):
+            chars = batch["text"].str.len().cumsum().to_numpy(np.int64)
+            ends = np.searchsorted(chars, np.arange(CHARS_AT_ONCE, chars[-1] if len(chars) else 0, CHARS_AT_ONCE)) + 1
+            for start, end in pairwise([0, *ends, len(batch)]):
+                for lang, part in batch.iloc[start:end].groupby("lang", sort=False):
                     for size, phrases, n in phrase_counts(part["text"].tolist(), lang, marks, seen, sizes):
                         if size == 1:
                             yield pd.DataFrame({"lang": [lang], "phrase": [""], "n": [n.sum()]})
                         yield pd.DataFrame({"lang": lang, "phrase": phrases, "n": n})
 
     size = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
-    return texts.mapInPandas(counts, COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n")).withColumn("size", size)
+    summed = texts.mapInPandas(counts, COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    return summed.withColumn("size", size), tables
 
 
 def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4, text_column: str = "text",
@@ -180,11 +187,14 @@ def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4, text_co
     sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(SAMPLE_OF)) == 0)
     proposed = Marks.for_text(texts.agg(F.sum(F.char_length("text"))).first()[0] or 0)
     for size in range(1, longest):
-        proposed = proposed.with_phrases(
-            _count(sample, proposed, range(size, size + 1)).where(f"size > 0 and n >= {SAMPLE_LEAST}"))
+        phrases, sent = _count(sample, proposed, range(size, size + 1))
+        proposed = proposed.with_phrases(phrases.where(f"size > 0 and n >= {SAMPLE_LEAST}"))
+        sent.unpersist()
     found, counted, sizes = None, None, range(1, longest + 1)
     while True:
-        new = written(_count(texts, proposed, sizes, counted).where(f"size = 0 or n >= {least}"), "phrase-counts")
+        phrases, sent = _count(texts, proposed, sizes, counted)
+        new = written(phrases.where(f"size = 0 or n >= {least}"), "phrase-counts")
+        sent.unpersist()
         found = new if found is None else found.union(new)
         counted, proposed = proposed, proposed.with_phrases(new.where(f"size between 1 and {longest - 1}"))
         if np.array_equal(counted.bits, proposed.bits):
