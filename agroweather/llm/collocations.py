@@ -5,10 +5,12 @@ from __future__ import annotations
 import string
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
-from itertools import count, pairwise
+from itertools import count
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
@@ -23,8 +25,8 @@ SAMPLE_OF, SAMPLE_LEAST = 8, 2
 CHARS_A_BIT, FEWEST_BITS, MOST_BITS = 16, 1 << 20, 1 << 31
 #: Bits of that table that one task sets.
 PAGE_BITS = 1 << 20
-#: Texts are taken in groups of about this many characters and counted by language.
-CHARS_AT_ONCE = 6_000_000
+#: Texts are taken in groups of about this many bytes and counted by language.
+BYTES_AT_ONCE = 2_000_000
 #: Parts that a group's ranking is first made in, so no task holds a whole group.
 RANKING_PARTS = 64
 
@@ -92,19 +94,20 @@ class Marks:
         return Marks(bits)
 
 
-def phrase_counts(texts: list[str], lang: str, proposed: Marks, counted: Marks | None, sizes: range,
-                  ) -> Iterator[tuple[int, list[str], np.ndarray]]:
+def phrase_counts(texts: Iterable[bytes | pa.Buffer], lang: str, proposed: Marks, counted: Marks | None, sizes: range,
+                  ) -> Iterator[tuple[int, pa.StringArray, np.ndarray]]:
     """Count the phrases of some texts, by number of words: ``size, phrases, counts``.
 
     A phrase counts if it is one word or if both the phrase without its last word and the
     one without its first are proposed: these are the proposed phrases and their border.
     With ``counted``, phrases that counted for those marks already are left out.
     """
-    words = b"\n".join(t.encode() for t in texts).translate(_PLAIN).replace(b"\n", b" " + _BREAK + b" ").split()
+    words = b"\n".join(texts).translate(_PLAIN).replace(b"\n", b" " + _BREAK + b" ").split()
     known = defaultdict(count().__next__)
     known[_BREAK]
     ids = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
-    names, hashes = [w.decode("utf-8", "replace") for w in known], word_hashes(known, lang)
+    del words
+    names, hashes = pa.array(list(known), pa.binary()).view(pa.string()), word_hashes(known, lang)
     # Per place, the number of the phrase that starts there (-1: none) and its hash.
     rank, marks_at = np.where(ids > 0, ids, -1), hashes[ids]
     good = old = None
@@ -127,8 +130,7 @@ def phrase_counts(texts: list[str], lang: str, proposed: Marks, counted: Marks |
         new = fresh[start]
         if size in sizes and new.any():
             at = start[new]
-            columns = [[names[i] for i in ids[at + k]] for k in range(size)]
-            yield size, columns[0] if size == 1 else list(map(" ".join, zip(*columns, strict=True))), n[new]
+            yield size, pc.binary_join_element_wise(*(names.take(pa.array(ids[at + k])) for k in range(size)), " "), n[new]
         length = len(ids) - size + 1
         rank, good = np.full(length, -1), np.zeros(length, bool)
         rank[places], good[places] = number, proposed.has(marks)[number]
@@ -137,6 +139,20 @@ def phrase_counts(texts: list[str], lang: str, proposed: Marks, counted: Marks |
             old[places] = counted.has(marks)[number]
 
 
+def _by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, list[pa.Buffer]]]:
+    """Groups of about ``BYTES_AT_ONCE`` bytes of text, by language."""
+    group, size = defaultdict(list), 0
+    for batch in batches:
+        for lang, text in zip(batch["lang"], batch["text"], strict=True):
+            group[lang.as_py()].append(text.as_buffer())
+            size += text.as_buffer().size
+            if size >= BYTES_AT_ONCE:
+                yield group
+                group, size = defaultdict(list), 0
+    if group:
+        yield group
+
+
 def _count(texts: DataFrame, proposed: Marks, sizes: range, counted: Marks | None = None) -> tuple[DataFrame, Broadcast]:
     """Sum the counts of phrases over a table ``lang, text``; the empty phrase stands for all words.
 
@@ -145,20 +161,20 @@ def _count(texts: DataFrame, proposed: Marks, sizes: range, counted: Marks | Non
     context = texts.sparkSession.sparkContext
     tables = context.broadcast((proposed.bits, None if counted is None else counted.bits))
 
-    def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rows(lang: str, phrases: pa.Array, n: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([pa.repeat(lang, len(n)), phrases, pa.array(n, pa.int64())], ["lang", "phrase", "n"])
+
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks, seen = (None if bits is None else Marks(bits) for bits in tables.value)
-        for batch in batches:
-            chars = batch["text"].str.len().cumsum().to_numpy(np.int64)
-            ends = np.searchsorted(chars, np.arange(CHARS_AT_ONCE, chars[-1] if len(chars) else 0, CHARS_AT_ONCE)) + 1
-            for start, end in pairwise([0, *ends, len(batch)]):
-                for lang, part in batch.iloc[start:end].groupby("lang", sort=False):
-                    for size, phrases, n in phrase_counts(part["text"].tolist(), lang, marks, seen, sizes):
-                        if size == 1:
-                            yield pd.DataFrame({"lang": [lang], "phrase": [""], "n": [n.sum()]})
-                        yield pd.DataFrame({"lang": lang, "phrase": phrases, "n": n})
+        for group in _by_language(batches):
+            for lang, part in group.items():
+                for size, phrases, n in phrase_counts(part, lang, marks, seen, sizes):
+                    if size == 1:
+                        yield rows(lang, pa.array([""]), n.sum(keepdims=True))
+                    yield rows(lang, phrases, n)
 
     size = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
-    summed = texts.mapInPandas(counts, COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    summed = texts.mapInArrow(counts, COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     return summed.withColumn("size", size), tables
 
 

@@ -75,7 +75,7 @@ def test_collocations_match_a_plain_count(docs, least, longest):
 
 def test_phrases_that_no_sample_proposes_are_found_by_further_passes(docs, monkeypatch):
     monkeypatch.setattr(collocations, "SAMPLE_LEAST", 10**6)
-    monkeypatch.setattr(collocations, "CHARS_AT_ONCE", 900)
+    monkeypatch.setattr(collocations, "BYTES_AT_ONCE", 900)
     found = collocations.collocations(collocations.frequent_phrases(docs), most=15)
     assert sorted(map(tuple, found.collect())) == plain_collocations(docs.collect(), 30, 4, 15)
 
