@@ -108,35 +108,49 @@ def phrase_counts(texts: Iterable[bytes | pa.Buffer], lang: str, proposed: Marks
     ids = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
     del words
     names, hashes = pa.array(list(known), pa.binary()).view(pa.string()), word_hashes(known, lang)
-    # Per place, the number of the phrase that starts there (-1: none) and its hash.
-    rank, marks_at = np.where(ids > 0, ids, -1), hashes[ids]
+    # Per place: the hash of the phrase that starts there, and whether it counts, is proposed and was.
+    marks_at, counts = hashes[ids], ids > 0
     good = old = None
     for size in range(1, max(sizes) + 1):
-        if size > 1:
-            both = good[:-1] & good[1:]
-            fresh = both if counted is None else both & ~(old[:-1] & old[1:])
-            places = np.flatnonzero(both)
-            code = rank[places] * len(known) + ids[places + size - 1]
-        else:
-            places = np.flatnonzero(ids)
-            fresh, code = np.full(len(ids), counted is None), ids[places]
-        if not len(places):
-            return
-        _, first, number, n = np.unique(code, return_index=True, return_inverse=True, return_counts=True)
-        start = places[first]
         if size > 1:
             marks_at = marks_at[:-1] * _STEP + hashes[ids[size - 1:]]
-        marks = proposed.places_of(marks_at[start])
-        new = fresh[start]
-        if size in sizes and new.any():
-            at = start[new]
-            yield size, pc.binary_join_element_wise(*(names.take(pa.array(ids[at + k])) for k in range(size)), " "), n[new]
-        length = len(ids) - size + 1
-        rank, good = np.full(length, -1), np.zeros(length, bool)
-        rank[places], good[places] = number, proposed.has(marks)[number]
-        if counted is not None:
-            old = np.zeros(length, bool)
-            old[places] = counted.has(marks)[number]
+            counts = good[:-1] & good[1:]
+        if not counts.any():
+            return
+        if size in sizes:
+            places = np.flatnonzero(counts if counted is None else counts & ~(old[:-1] & old[1:]))
+            if len(places):
+                phrases, n = _distinct([ids[places + k] for k in range(size)], len(known))
+                yield size, pc.binary_join_element_wise(*(names.take(pa.array(w)) for w in phrases), " "), n
+        marks = proposed.places_of(marks_at)
+        good = counts & proposed.has(marks)
+        old = None if counted is None else counts & counted.has(marks)
+
+
+def _distinct(columns: list[np.ndarray], n_words: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct rows of some columns of word numbers, and how often each occurs.
+
+    A row is packed into one number, which is sorted alone. Where that would not fit
+    into 63 bits, the words so far are numbered anew first.
+    """
+    packed, span, heads = columns[0], n_words, None
+    for k, column in enumerate(columns[1:], 1):
+        if span * n_words >= 1 << 63:
+            heads, packed = _distinct_numbers(packed, columns[:k])
+            span = len(heads[0])
+        packed, span = packed * n_words + column, span * n_words
+    found, n = np.unique(packed, return_counts=True)
+    words = []
+    while len(words) < len(columns) - (len(heads) if heads else 1):
+        found, word = np.divmod(found, n_words)
+        words.insert(0, word)
+    return ([h[found] for h in heads] if heads else [found]) + words, n
+
+
+def _distinct_numbers(packed: np.ndarray, columns: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+    """Number the distinct values from 0; returns the columns of each number, and each row's number."""
+    _, first, numbers = np.unique(packed, return_index=True, return_inverse=True)
+    return [c[first] for c in columns], numbers
 
 
 def _by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, list[pa.Buffer]]]:

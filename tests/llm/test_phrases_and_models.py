@@ -80,6 +80,14 @@ def test_phrases_that_no_sample_proposes_are_found_by_further_passes(docs, monke
     assert sorted(map(tuple, found.collect())) == plain_collocations(docs.collect(), 30, 4, 15)
 
 
+@pytest.mark.parametrize("n_words", [3, 1000, 60_000, 1 << 31])
+def test_distinct_phrases_whatever_the_number_of_words(n_words):
+    columns = list(np.random.default_rng(0).integers(0, 3, (5, 5000)))
+    phrases, n = collocations._distinct(columns, n_words)
+    found = dict(zip(zip(*(c.tolist() for c in phrases), strict=True), n.tolist(), strict=True))
+    assert found == Counter(zip(*(c.tolist() for c in columns), strict=True))
+
+
 def test_phrases_of_an_empty_table(docs):
     assert collocations.collocations(collocations.frequent_phrases(docs.limit(0))).collect() == []
 
