@@ -34,21 +34,22 @@ _HIDDEN = re.compile(rf"<!--.*?(?:-->|\Z)|<({UNSEEN})(?=[\s>/])[^>]*>.*?</\1\s*>
 _TAG = re.compile(r"""<(/?)([a-zA-Z][\w:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""")
 _NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _MAIN_ROLE = re.compile(r"""(?<![\w-])role\s*=\s*["']?main\b""", re.I)
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements whose id is a link target in the text, not the name of a part of the page.
-_TARGETS = frozenset("h1 h2 h3 h4 h5 h6 section".split())
+_TARGETS = _HEADINGS | {"section"}
 
 #: Lines in a sliding window, and the characters in it that mark a surge of text.
 WINDOW = 3
 SURGE = 80
 
 
-def lines_of(html: str) -> tuple[list[str], list[int], bool]:
-    """The page's lines without markup, how much of each is text outside links, and
-    whether they come from ``article`` or ``main`` elements.
+def lines_of(html: str) -> tuple[list[str], list[int], list[bool]]:
+    """The page's lines without markup, how much each weighs, and which are headings.
 
-    Where there are such elements, only text inside them counts. Elements around the
-    article are left out, unless they hold an article or most of the text. Each leaves
-    ``WINDOW`` blank lines, so text before and after it never shares a window.
+    A line weighs as much as its text outside links. Where there are ``article`` or
+    ``main`` elements, only lines inside them are given, and each weighs ``SURGE`` at least.
+    Elements around the article are left out, unless the article is inside them. Each
+    leaves ``WINDOW`` blank lines, so text before and after it never shares a window.
     """
     html = _HIDDEN.sub(" ", html)
     tags = [(m.start(), m.end(), m[1], m[2].lower(), m[3]) for m in _TAG.finditer(html)]
@@ -62,27 +63,34 @@ def lines_of(html: str) -> tuple[list[str], list[int], bool]:
     ends = _ends(tags)
     articles = _articles(tags, ends, every)
     starts = sorted(articles)
+    titles = [n for n, (_, _, closing, name, _) in enumerate(tags) if name == "h1" and not closing]
 
     def held(count: list[int], start: int, end: int) -> int:
         return count[end + 1] - count[start + 1]
 
     def holds_the_text(start: int, end: int, scope: tuple[int, int]) -> bool:
-        """Whether an element has an article in it, or most of the text around it and no article beside it."""
+        """Whether an element has an article in it, or the title (or it is a form) and most of the text.
+
+        Comments, footers and sidebars have no title, however long they are.
+        """
         if bisect(starts, end) > bisect(starts, start):
             return True
         if bisect(starts, scope[1]) > bisect(starts, scope[0]):
             return False
+        if tags[start][3] != "form" and bisect(titles, end) == bisect(titles, start):
+            return False
         count = free if held(free, *scope) else every
         return (count is free or tags[start][3] != "nav") and 2 * held(count, start, end) > held(count, *scope)
 
-    lines, weights, part, linked = [], [], [], 0
+    lines, weights, headings, part, linked = [], [], [], [], 0
 
-    def close() -> None:
+    def close(heading: bool = False) -> None:
         nonlocal part, linked
         text = " ".join(unescape("".join(part)).split())
         if text:
             lines.append(text)
-            weights.append(max(0, len(text) - linked))
+            weights.append(max(SURGE if articles else 0, len(text) - linked))
+            headings.append(heading)
         part, linked = [], 0
 
     n, scopes = 0, [(-1, len(tags))]
@@ -100,29 +108,30 @@ def lines_of(html: str) -> tuple[list[str], list[int], bool]:
             close()
             scopes.append((n, articles[n]))
         elif n in ends and end <= scopes[-1][1] and (
-                name in AROUND or name == "header" and not inside or _named_around(name, rest, inside)
+                name in AROUND or name == "header" and not inside or _named_around(name, rest)
         ) and not holds_the_text(n, end, scopes[-1]):
             close()
             lines.extend([""] * WINDOW)
             weights.extend([0] * WINDOW)
+            headings.extend([False] * WINDOW)
             n = end
         elif name in BLOCKS:
-            close()
+            close(heading=name in _HEADINGS and tags[n][2] == "/")
         elif name == "br":
             part.append(" ")
         n += 1
     close()
-    return lines, weights, bool(articles)
+    return lines, weights, headings
 
 
-def _named_around(name: str, rest: str, inside: bool) -> bool:
+def _named_around(name: str, rest: str) -> bool:
     """Whether a class, the role or the id of a block says that it stands around the article.
 
-    Ids inside an article, and those of headings and sections anywhere, are link targets.
+    Ids of headings and sections are link targets and say nothing.
     """
     return name in BLOCKS and name not in ("html", "body", "main") and any(
         AROUND_NAME.fullmatch(word) for kind, value in _NAMES.findall(rest)
-        if kind.lower() != "id" or not inside and name not in _TARGETS for word in value.strip("\"'").split())
+        if kind.lower() != "id" or name not in _TARGETS for word in value.strip("\"'").split())
 
 
 def _articles(tags: list[tuple], ends: dict[int, int], every: list[int]) -> dict[int, int]:
@@ -138,7 +147,7 @@ def _articles(tags: list[tuple], ends: dict[int, int], every: list[int]) -> dict
             if every[end + 1] > every[n + 1]:
                 found[n] = end
     return {n: end for n, end in found.items()
-            if tags[n][3] != "article" or not _named_around(*tags[n][3:], inside=True)} or found
+            if tags[n][3] != "article" or not _named_around(*tags[n][3:])} or found
 
 
 def _ends(tags: list[tuple]) -> dict[int, int]:
@@ -159,28 +168,34 @@ def _ends(tags: list[tuple]) -> dict[int, int]:
 def main_text(html: str | None) -> str:
     """The article of a page, a line per block; empty for null or a page without text.
 
-    Every line of an ``article`` or ``main`` element is kept, however short, but for those
-    of elements around the article. Only pages without one are searched for their text.
+    The weights of the lines are summed over windows of ``WINDOW`` lines. A stretch of
+    windows that weigh anything is a candidate. It surges where a window reaches ``SURGE``
+    characters or a heading has text of its own below it, and dives where the sum is back at zero.
+    Everything from the start of a stretch that surges to its dive is kept, short lines
+    too. If none surges, the heaviest stretch is the main text.
 
-    There, the lengths of text outside links are summed over windows of ``WINDOW`` lines. A
-    stretch of windows that hold any text is a candidate. It surges where a window
-    reaches ``SURGE`` characters and dives where the sum is back at zero. Everything
-    between the first surge's start and its dive is kept, short lines too. If no
-    stretch surges, the longest one is the main text.
+    Every line of an ``article`` or ``main`` element weighs enough to surge, so all of them
+    are kept but for those of elements around the article. On other pages long lists of
+    links weigh nothing and are left out.
     """
     if not html:
         return ""
-    lines, weights, whole = lines_of(html)
-    if whole or not lines:
-        return "\n".join(line for line in lines if line)
+    lines, weights, headings = lines_of(html)
+    if not lines:
+        return ""
+    weights, headings = np.array(weights), np.array(headings)
     sums = np.convolve(weights, np.ones(WINDOW, np.int64))[:len(weights)]
     edges = np.flatnonzero(np.diff(np.concatenate(([0], (sums > 0).astype(np.int8), [0]))))
-    stretches = list(zip(edges[::2], edges[1::2], strict=True))
+    stretches = [slice(*ends) for ends in zip(edges[::2], edges[1::2], strict=True)]
     if not stretches:
         return "\n".join(line for line in lines if line)
-    surging = [s for s in stretches if sums[slice(*s)].max() >= SURGE]
-    kept = surging or [max(stretches, key=lambda s: sums[slice(*s)].sum())]
-    return "\n".join(line for start, end in kept for line in lines[start:end] if line)
+
+    def surges(stretch: slice) -> bool:
+        under = headings[stretch].cumsum() > 0
+        return sums[stretch].max() >= SURGE or (weights[stretch] * under * ~headings[stretch]).any()
+
+    kept = [s for s in stretches if surges(s)] or [max(stretches, key=lambda s: sums[s].sum())]
+    return "\n".join(line for stretch in kept for line in lines[stretch] if line)
 
 
 def extract_main_text(html: Column | str) -> Column:

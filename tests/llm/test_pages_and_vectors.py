@@ -47,6 +47,27 @@ def test_no_element_with_the_article_is_left_out(html, text):
     assert main_text(html) == text
 
 
+LONG = ("long text " * 20).strip()
+
+
+@pytest.mark.parametrize("html, text", [
+    (f"<article><h1>Head</h1><p>Short.</p><div id=comments><p>{LONG}</p></div></article>", "Head\nShort."),
+    (f"<article><p>Short.</p><footer>{LONG}</footer><div class=sidebar>{LONG}</div></article>", "Short."),
+    (f"<h1>Head</h1><p>Short.</p><div id=comments>{LONG}</div><footer>{LONG}</footer>", "Head\nShort."),
+    (f"<div class=widget><h1>Head</h1><p>{LONG}</p></div><footer>Imprint</footer>", f"Head\n{LONG}"),
+    ("<nav><a href=x>Home</a></nav><footer>Imprint</footer>", ""),
+])
+def test_long_comments_and_footers_are_no_article(html, text):
+    assert main_text(html) == text
+
+
+def test_short_text_below_a_heading_is_kept_without_an_article_element():
+    links = "".join(f"<li><a href=x>Link {i}</a></li>" for i in range(9))
+    html = f"<ul>{links}</ul><h2>Head</h2><p>One.</p><p>Two.</p><ul>{links}</ul><p>{LONG}</p><h3>Recent</h3><ul>{links}</ul>"
+    found = main_text(html).split("\n")
+    assert found[:3] == ["Head", "One.", "Two."] and LONG in found and "Link 8" not in found
+
+
 def test_every_line_of_an_article_is_kept():
     long = ("long text " * 20).strip()
     links = [f"Link {i}" for i in range(6)]
