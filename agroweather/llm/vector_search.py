@@ -12,8 +12,9 @@ from agroweather.llm.vectors import answers_per_row, best_per_query, distinct_ve
 
 #: Vectors that the index is fitted on at most; every vector is indexed.
 SAMPLE = 16_384
-#: Vectors per list aimed at, and most in one task's part of a list.
-LIST_ROWS, PART_ROWS = 2048, 8192
+#: Vectors per list aimed at, fewest lists, fewest sampled vectors behind a list, and most
+#: vectors in one task's part of a list.
+LIST_ROWS, FEWEST_LISTS, FITTED_BY, PART_ROWS = 2048, 16, 32, 8192
 #: Columns scanned between two tests, and how sure a test must be to give up a vector.
 STEP, SURENESS = 16, 2.1
 FOUND = "query long, candidate long, first_id long, score double"
@@ -28,12 +29,13 @@ class ListIndex:
     sample; the whole table has nearer ones, which share a list more often.
     """
 
-    def __init__(self, sample: np.ndarray, longest: float, n_rows: int, answers: int, recall: float, seed: int = 7):
+    def __init__(self, sample: np.ndarray, longest: float, n_rows: int, answers: int, recall: float,
+                 list_rows: int = LIST_ROWS, seed: int = 7):
         rng = np.random.default_rng(seed)
         self.longest, size = longest, sample.shape[1] + 1
         self.rotation = np.linalg.qr(rng.standard_normal((size, size)))[0].astype(np.float32)
         points = self.rotated(sample)
-        n_lists = int(np.clip(n_rows // LIST_ROWS, 1, max(1, len(sample) // 32)))
+        n_lists = max(1, min(max(n_rows // list_rows, FEWEST_LISTS), len(sample) // FITTED_BY))
         self.centres = points[rng.choice(len(points), n_lists, replace=False)]
         for _ in range(10):
             own = self.nearest(points, 1)[:, 0]
@@ -78,8 +80,21 @@ def adaptive_scan(points: np.ndarray, query: np.ndarray, limit: float) -> np.nda
     return alive
 
 
+def score_to_beat(vectors: np.ndarray, points: np.ndarray, vector: np.ndarray, point: np.ndarray, wanted: int) -> float:
+    """A score that at least ``wanted`` vectors of a list reach, or minus infinity for a short list.
+
+    Only the vectors that look nearest by the first columns are scored in full.
+    """
+    if len(points) <= 2 * wanted:
+        return -np.inf
+    gap = points[:, :STEP] - point[:STEP]
+    near = np.argpartition(np.einsum("ij,ij->i", gap, gap), 2 * wanted)[:2 * wanted]
+    return float(np.partition(vectors[near] @ vector, -wanted)[-wanted])
+
+
 def nearest_neighbours(rows: DataFrame, is_query: Column, answers: int, id_column: str = "vec_id",
-                       vector_column: str = "embedding", recall: float = 0.97) -> DataFrame:
+                       vector_column: str = "embedding", recall: float = 0.97, list_rows: int = LIST_ROWS,
+                       fit_rows: int = SAMPLE) -> DataFrame:
     """The ``answers`` rows with the largest inner product for each query row.
 
     Returns ``query_id, rank`` (from 1), ``vec_id`` and ``score``, the inner product in
@@ -88,11 +103,13 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, answers: int, id_colum
     length than most. Repeated rows count once, other columns are ignored, and an empty table
     gives an empty result.
 
-    The index is fitted on at most ``SAMPLE`` vectors, chosen by hash; every vector is put
-    into its list, and long lists are split over tasks. A query first searches its nearest
-    list, which gives it a distance to beat, then scans the other lists it probes and gives
-    up vectors early. ``recall`` is the share of true neighbours that the probed lists
-    should hold.
+    The index is fitted on at most ``fit_rows`` vectors, chosen by hash; every vector is put
+    into its list, and long lists are split over tasks. Lists hold about ``list_rows`` vectors.
+    Each needs ``FITTED_BY`` sampled ones, so a table of more than ``fit_rows * list_rows /
+    FITTED_BY`` rows has longer lists unless ``fit_rows`` grows with it. A query first
+    searches its nearest list, which gives it a distance to beat in the other lists it
+    probes. In every list it gives up vectors early. ``recall`` is the share of true
+    neighbours that the probed lists should hold.
     """
     vector = F.col(vector_column).cast("array<double>")
     usable = rows.where(finite(vector) & F.exists(vector, lambda x: x != 0) & F.col(id_column).isNotNull()).select(
@@ -108,8 +125,8 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, answers: int, id_colum
     n_rows, longest = vectors.agg(F.count("*"), F.max(norm)).first()
     if not n_rows:
         return answers_per_row(asking, vectors.select("vector", "ids", F.lit(0.0).alias("score")), answers)
-    sample = vectors.orderBy(F.xxhash64("candidate")).select("vector").limit(SAMPLE).toPandas()
-    index = ListIndex(matrix(sample["vector"]), longest, n_rows, answers, recall)
+    sample = vectors.orderBy(F.xxhash64("candidate")).select("vector").limit(fit_rows).toPandas()
+    index = ListIndex(matrix(sample["vector"]), longest, n_rows, answers, recall, list_rows)
 
     @F.pandas_udf("int")
     def own_list(column: pd.Series) -> pd.Series:
@@ -145,7 +162,7 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, answers: int, id_colum
 
 
 def _scan_list(have: pd.DataFrame, ask: pd.DataFrame, index: ListIndex, wanted: int) -> pd.DataFrame:
-    """Search a part of a list for its queries; without a score to beat, all of it."""
+    """Search a part of a list for its queries. One without a score to beat first gets one from the list itself."""
     columns = {"query": "int64", "candidate": "int64", "first_id": "int64", "score": "float64"}
     if have.empty or ask.empty:
         return pd.DataFrame(columns=list(columns)).astype(columns)
@@ -154,10 +171,8 @@ def _scan_list(have: pd.DataFrame, ask: pd.DataFrame, index: ListIndex, wanted:
     firsts, candidates, out = have["first_id"].to_numpy(), have["candidate"].to_numpy(), []
     for query, vector, point, beat in zip(ask["query"], queries, asked, ask["to_beat"], strict=True):
         if np.isnan(beat):
-            alive = np.arange(len(points))
-        else:
-            limit = float(point @ point) + 1 - 2 * beat / index.longest ** 2
-            alive = adaptive_scan(points, point, limit)
+            beat = score_to_beat(vectors, points, vector, point, wanted)
+        alive = adaptive_scan(points, point, float(point @ point) + 1 - 2 * beat / index.longest ** 2)
         scores = np.einsum("ij,j->i", vectors[alive], vector)
         best = np.lexsort((firsts[alive], -scores))[:wanted]
         out.append((np.full(len(best), query), candidates[alive[best]], firsts[alive[best]], scores[best]))

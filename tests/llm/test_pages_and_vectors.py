@@ -143,6 +143,34 @@ def test_neighbours_are_found(vectors):
     assert vector_search.nearest_neighbours(table.limit(0), F.lit(True), 10).count() == 0
 
 
+def test_many_lists_hold_the_neighbours_and_few_are_probed(spark):
+    rng = np.random.default_rng(5)
+    x = rng.standard_normal((40, 32))[rng.integers(0, 40, 3000)] * 2 + rng.standard_normal((3000, 32))
+    x[7] *= 3
+    sample, longest = x[::2], float(np.sqrt((x ** 2).sum(1).max()))
+    index = vector_search.ListIndex(sample, longest, len(x), 10, 0.97, list_rows=75)
+    assert len(index.centres) == 40 and index.probes <= 30
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    table = written(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "test-clusters")
+    found = vector_search.nearest_neighbours(table, F.col("vec_id") % 50 == 0, 10, list_rows=75).collect()
+    hits = sum(len({r.vec_id for r in found if r.query_id == q} & set(best(rows, q, 10)[0])) for q in range(0, 3000, 50))
+    assert len(found) == 600 and hits >= 0.9 * 600
+
+
+def test_a_list_gives_its_queries_a_score_to_beat():
+    rng = np.random.default_rng(2)
+    vectors = rng.standard_normal((2000, 64))
+    index = vector_search.ListIndex(vectors, float(np.sqrt((vectors ** 2).sum(1).max())), 2000, 10, 0.97)
+    points, query = index.rotated(vectors), vectors[:1] * 2
+    point = index.rotated(query, query=True)[0]
+    beat = vector_search.score_to_beat(vectors, points, query[0], point, 11)
+    scores = vectors @ query[0]
+    assert (scores >= beat).sum() >= 11
+    kept = vector_search.adaptive_scan(points, point, float(point @ point) + 1 - 2 * beat / index.longest ** 2)
+    assert len(kept) < 1500 and len(set(kept) & set(np.argsort(-scores)[:11])) >= 10
+    assert vector_search.score_to_beat(vectors[:5], points[:5], query[0], point, 11) == -np.inf
+
+
 def test_adaptive_scan_gives_up_far_points_only():
     rng = np.random.default_rng(1)
     points, query = rng.standard_normal((3000, 64)).astype(np.float32), np.zeros(64, np.float32)
