@@ -88,25 +88,34 @@ def best_threshold(curve: DataFrame, groups: list[str] | None = None) -> DataFra
     return out.select(*groups, F.col("_b.threshold").alias("threshold"), F.col("_b.f1").alias("f1"))
 
 
+def score_counts(pairs: DataFrame, groups: list[str]) -> DataFrame:
+    """Rows of either class, ``pos`` and ``neg``, per group and distinct probability."""
+    return pairs.groupBy(*groups, "prob").agg(
+        F.count_if(F.col("y") == 1).cast("long").alias("pos"),
+        F.count_if(F.col("y") == 0).cast("long").alias("neg"))
+
+
 def exact_auc(pairs: DataFrame, groups: list[str], buckets: int = 4096) -> DataFrame:
+    """``counted_auc`` of single rows; they are counted per distinct probability first."""
+    return counted_auc(score_counts(pairs.where(_valid(F.col("prob"))), groups), groups, buckets)
+
+
+def counted_auc(counts: DataFrame, groups: list[str], buckets: int = 4096) -> DataFrame:
     """Exact area under the ROC curve per group, ties counting one half.
 
     ``auc = sum over positives of (negatives scored lower + half the negatives
     scored equal) / (P * N)``, null when P or N is 0.  Rows with a null or NaN
     probability are left out.
 
-    Rows are first counted per distinct probability.  The lower-scored negatives are
-    then counted by bucket and inside each bucket, so that no single task has to hold a
+    ``counts`` is a result of ``score_counts``.  The lower-scored negatives are
+    counted by bucket and inside each bucket, so that no single task has to hold a
     whole group.  Buckets are equally wide in log-odds, as fitted scores crowd near 0
     and 1.  Products are summed as decimals, so the result is exact for any row count.
     """
     prob = F.col("prob")
-    counts = pairs.where(_valid(prob)).groupBy(*groups, "prob").agg(
-        F.count_if(F.col("y") == 1).cast("long").alias("pos"),
-        F.count_if(F.col("y") == 0).cast("long").alias("neg"))
     log_odds = F.when(prob <= 0, -MOST_LOG_ODDS).when(prob >= 1, MOST_LOG_ODDS).otherwise(
         F.greatest(F.lit(-MOST_LOG_ODDS), F.ln(F.try_divide(prob, 1 - prob))))
-    counts = counts.withColumn("bucket", F.floor(log_odds * (buckets / (2 * MOST_LOG_ODDS))).cast("int"))
+    counts = counts.where(_valid(prob)).withColumn("bucket", F.floor(log_odds * (buckets / (2 * MOST_LOG_ODDS))).cast("int"))
     j = add_before(counts, groups, ["bucket", "prob"], "neg", "neg_before")
     dec = "decimal(38,0)"
     twice = F.col("pos").cast(dec) * (2 * F.col("neg_before") + F.col("neg")).cast(dec)
@@ -165,21 +174,29 @@ def fold_summary(per_fold: DataFrame, groups: list[str]) -> DataFrame:
     return out
 
 
-def backtest_scores(pairs: DataFrame, n_test_years: int = 2, min_years_train: int = 2) -> DataFrame:
-    """Expanding-year backtest of stored scores per model and label."""
-    pairs = pairs.withColumn("year", F.year("date"))
-    years = pairs.select("model", "year").distinct()
-    folds = expanding_year_folds(years, ["model"], n_test_years, min_years_train)
-    class_counts = pairs.groupBy("model", "label", "year", "y").agg(F.count(F.lit(1)).alias("rows"))
+def backtest_scores(counts: DataFrame, n_test_years: int = 2, min_years_train: int = 2) -> DataFrame:
+    """Expanding-year backtest of stored scores per model and label.
+
+    ``counts`` has the ``score_counts`` of each model, label and year.  Test years overlap,
+    so each fold adds up the counts of its years instead of reading their rows again.
+    """
+    folds = expanding_year_folds(counts.select("model", "year").distinct(), ["model"], n_test_years, min_years_train)
+    class_counts = counts.groupBy("model", "label", "year").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg")) \
+        .selectExpr("model", "label", "year", "stack(2, 1, pos, 0, neg) as (y, rows)").where("rows > 0")
     usable = fold_usability(class_counts, folds, ["model"]).where("usable") \
         .select("model", "label", "fold")
-    tests = pairs.join(F.broadcast(folds.where(F.col("role") == "test").drop("role")), ["model", "year"])
-    tests = tests.join(F.broadcast(usable), ["model", "label", "fold"])
     groups = ["model", "label", "fold"]
-    per_fold = confusion(tests, groups).select(*groups, "f1") \
-        .join(exact_auc(tests, groups).select(*groups, "auc"), groups, "left")
+    tests = counts.join(F.broadcast(folds.where(F.col("role") == "test").drop("role")), ["model", "year"]) \
+        .join(F.broadcast(usable), groups) \
+        .groupBy(*groups, "prob").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    acts = _valid(F.col("prob")) & (F.col("prob") >= 0.5)
+    f1 = tests.groupBy(*groups).agg(
+        F.sum(F.when(acts, F.col("pos")).otherwise(0)).alias("tp"),
+        F.sum(F.when(acts, F.col("neg")).otherwise(0)).alias("fp"),
+        F.sum(F.when(acts, 0).otherwise(F.col("pos"))).alias("fn")).select(*groups, f1_expr().alias("f1"))
+    per_fold = f1.join(counted_auc(tests, groups).select(*groups, "auc"), groups, "left")
     summary = fold_summary(per_fold, ["model", "label"])
-    models = pairs.select("model", "label").distinct()
+    models = counts.select("model", "label").distinct()
     out = models.join(summary, ["model", "label"], "left")
     return out.select("model", "label", F.coalesce("folds", F.lit(0)).alias("folds"),
                       "auc_mean", "auc_std",

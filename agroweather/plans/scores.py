@@ -173,11 +173,12 @@ def f1_at_threshold(spark: SparkSession, data_dir: str, threshold: float = 0.5)
 
 
 def score_backtest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expanding-year backtest of the stored scores.  The score-label pairs
-    feed the fold layout, the usability check and the per-fold metrics, so
-    they are written once and read by each."""
-    pairs = materialize(_pairs(spark, data_dir, "date"), "score_backtest_metrics", "pairs")
-    return metrics.backtest_scores(pairs)
+    """Expanding-year backtest of the stored scores.  The rows are counted once by year and
+    probability; the fold layout, the usability check and the metrics of all folds read
+    the counts."""
+    pairs = _pairs(spark, data_dir, "date").withColumn("year", F.year("date"))
+    counts = materialize(metrics.score_counts(pairs, ["model", "label", "year"]), "score_backtest_metrics", "counts")
+    return metrics.backtest_scores(counts)
 
 
 def backtest_tuned_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:

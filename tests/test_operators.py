@@ -121,6 +121,20 @@ def test_auc_matches_brute_force_with_ties(spark):
     assert abs(got - brute) < 1e-12
 
 
+def test_backtest_adds_up_the_counts_of_overlapping_test_years(spark):
+    # Three folds test on 2012-13, 2013-14 and 2014-15; the last has no positive row and is not used.
+    rows = [(2010, 0.9, 1), (2011, 0.1, 0), (2012, 0.6, 1), (2012, 0.7, 0), (2013, 0.8, 1), (2013, 0.6, 0),
+            (2013, None, 1), (2014, 0.2, 0), (2014, 0.6, 0), (2015, 0.6, 0)]
+    pairs = spark.createDataFrame([("m", "l", *r) for r in rows], "model string, label string, year int, prob double, y int")
+    found = metrics.backtest_scores(metrics.score_counts(pairs, ["model", "label", "year"])).first()
+    # By hand: AUC 2.5 of 4 pairs and 3 of 3; F1 with 2 hits, 2 false alarms, 1 miss and 1 hit, 2 false alarms, 1 miss.
+    aucs, f1s = (2.5 / 4, 1.0), (4 / 7, 2 / 5)
+    assert found["folds"] == 2
+    for name, (one, two) in {"auc": aucs, "f1": f1s}.items():
+        assert abs(found[f"{name}_mean"] - (one + two) / 2) < 1e-12
+        assert abs(found[f"{name}_std"] - abs(one - two) / 2) < 1e-12
+
+
 def test_single_class_gives_null_auc_and_zero_f1(spark):
     pairs = _pairs(spark, [0.1, 0.2], [0, 0])
     assert metrics.exact_auc(pairs, ["model", "label"]).first()["auc"] is None
