@@ -100,7 +100,8 @@ def phrase_counts(texts: Iterable[bytes | pa.Buffer], lang: str, proposed: Marks
 
     A phrase counts if it is one word or if both the phrase without its last word and the
     one without its first are proposed: these are the proposed phrases and their border.
-    With ``counted``, phrases that counted for those marks already are left out.
+    With ``counted``, phrases that counted for those marks already are left out. Nobody knows
+    yet how frequent the others are, so longer phrases around them count too.
     """
     words = b"\n".join(texts).translate(_PLAIN).replace(b"\n", b" " + _BREAK + b" ").split()
     known = defaultdict(count().__next__)
@@ -108,23 +109,28 @@ def phrase_counts(texts: Iterable[bytes | pa.Buffer], lang: str, proposed: Marks
     ids = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
     del words
     names, hashes = pa.array(list(known), pa.binary()).view(pa.string()), word_hashes(known, lang)
-    # Per place: the hash of the phrase that starts there, and whether it counts, is proposed and was.
+    # Per place: the hash of the phrase that starts there, whether it counts and did before, and whether
+    # phrases around it may count and might before.
     marks_at, counts = hashes[ids], ids > 0
     good = old = None
+    before = counts if counted else np.zeros(len(ids), bool)
     for size in range(1, max(sizes) + 1):
         if size > 1:
             marks_at = marks_at[:-1] * _STEP + hashes[ids[size - 1:]]
-            counts = good[:-1] & good[1:]
+            counts, before = good[:-1] & good[1:], old[:-1] & old[1:]
         if not counts.any():
             return
         if size in sizes:
-            places = np.flatnonzero(counts if counted is None else counts & ~(old[:-1] & old[1:]))
+            places = np.flatnonzero(counts & ~before)
             if len(places):
                 phrases, n = _distinct([ids[places + k] for k in range(size)], len(known))
                 yield size, pc.binary_join_element_wise(*(names.take(pa.array(w)) for w in phrases), " "), n
         marks = proposed.places_of(marks_at)
         good = counts & proposed.has(marks)
-        old = None if counted is None else counts & counted.has(marks)
+        old = before
+        if counted:
+            good |= counts & ~before
+            old = before & counted.has(marks)
 
 
 def _distinct(columns: list[np.ndarray], n_words: int) -> tuple[list[np.ndarray], np.ndarray]:
@@ -205,9 +211,9 @@ def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4, text_co
     This is Toivonen's way. A sample of the documents proposes phrases, one length after the
     other. A full pass counts these exactly, and with them their border: phrases that
     weren't proposed, though all shorter phrases in them were. Where such a phrase turns
-    out to be frequent, longer ones around it may have been missed, and a further full pass
-    counts what the new phrases add to the border, until none adds any. So the sample
-    decides how much is counted, but not the result.
+    out to be frequent, longer ones around it may have been missed, and a second full pass
+    counts these, whatever their length. So the sample decides how much is counted, but not
+    the result.
 
     Proposed phrases reach the tasks as a bit table of a bounded size. Where phrases share a
     bit, some are counted needlessly.
@@ -220,16 +226,16 @@ def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4, text_co
         phrases, sent = _count(sample, proposed, range(size, size + 1))
         proposed = proposed.with_phrases(phrases.where(f"size > 0 and n >= {SAMPLE_LEAST}"))
         sent.unpersist()
-    found, counted, sizes = None, None, range(1, longest + 1)
-    while True:
-        phrases, sent = _count(texts, proposed, sizes, counted)
-        new = written(phrases.where(f"size = 0 or n >= {least}"), "phrase-counts")
-        sent.unpersist()
-        found = new if found is None else found.union(new)
-        counted, proposed = proposed, proposed.with_phrases(new.where(f"size between 1 and {longest - 1}"))
-        if np.array_equal(counted.bits, proposed.bits):
-            return found
-        sizes = range(2, longest + 1)
+    phrases, sent = _count(texts, proposed, range(1, longest + 1))
+    found = written(phrases.where(f"size = 0 or n >= {least}"), "phrase-counts")
+    sent.unpersist()
+    frequent = proposed.with_phrases(found.where(f"size between 1 and {longest - 1}"))
+    if np.array_equal(proposed.bits, frequent.bits):
+        return found
+    phrases, sent = _count(texts, frequent, range(2, longest + 1), proposed)
+    missed = written(phrases.where(f"n >= {least}"), "phrase-counts")
+    sent.unpersist()
+    return found.union(missed)
 
 
 def _parts(phrase: str, start: Column, size: Column) -> Column:

@@ -80,6 +80,23 @@ def test_phrases_that_no_sample_proposes_are_found_by_further_passes(docs, monke
     assert sorted(map(tuple, found.collect())) == plain_collocations(docs.collect(), 30, 4, 15)
 
 
+def test_phrases_whose_marks_clash_are_counted_in_one_of_both_passes():
+    def marked(*phrases: str) -> collocations.Marks:
+        marks = collocations.Marks.for_text(0)
+        places = marks.places_of(np.array([collocations.phrase_hash(p, "en") for p in phrases], np.uint64)).tolist()
+        for place in places:
+            marks.bits[place // 64] |= np.uint64(1 << place % 64).astype(np.int64)
+        return marks
+
+    # As if other phrases shared the bits of "a b" and "b c", though the word "a" was not proposed.
+    first, second = marked("b", "c", "a b", "b c"), marked("a", "b", "c", "a b", "b c")
+    counted = Counter()
+    for marks, before, sizes in ((first, None, range(1, 4)), (second, first, range(2, 4))):
+        for _, phrases, n in collocations.phrase_counts([b"a b c"], "en", marks, before, sizes):
+            counted.update(dict(zip(phrases.to_pylist(), n.tolist(), strict=True)))
+    assert counted == dict.fromkeys(("a", "b", "c", "a b", "b c", "a b c"), 1)
+
+
 @pytest.mark.parametrize("n_words", [3, 1000, 60_000, 1 << 31])
 def test_distinct_phrases_whatever_the_number_of_words(n_words):
     columns = list(np.random.default_rng(0).integers(0, 3, (5, 5000)))
