@@ -83,7 +83,7 @@ def nightly_feed_update(spark: SparkSession, data_dir: str, out_dir: str | None
                                   ops.latest_daily(weather_feed(spark, data_dir)))
     # Stored in series order, so that rows of one day keep their order in the next update.
     merged = write_sorted(merged, f"{out}/merged", ["latitude", "longitude", "date", *ORDER_COLUMNS])
-    built = write_table(daily_features(clean_daily(merged)), f"{out}/features")
+    built = write_table(daily_features(clean_daily(merged, merged.count())), f"{out}/features")
     after = write_table(label_days(built).select(*LABELED_COLUMNS), f"{out}/labeled")
     before = label_days(daily_features(daily))
     return write_table(label_changes(before, after), f"{out}/changes")

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from agroweather.operators import folds, metrics, scores
+from agroweather.operators import cleaning, folds, metrics, scores
 from agroweather.operators.cleaning import distinct_rows, duplicate_count
 from agroweather.operators.features import daily_features
 from agroweather.operators.labels import label_days
@@ -35,6 +35,15 @@ def test_rolling_windows_count_rows_not_days(spark):
     assert [r["PRECTOTCORR_7d_sum"] for r in out] == [1.0, 1.0, 1.0, 5.0]
 
 
+def test_large_tables_are_cleaned_in_more_parts(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "SITE_PARTITION_ROWS", 10)
+    rows = [(_day(1, 1 + i % 20), 40.0 + i // 20, -87.0, 1.0, 1.0, 50.0, float(i), i) for i in range(1000)]
+    raw = _daily(spark, rows)
+    clean = cleaning.clean_daily(raw, raw.count())
+    assert clean.rdd.getNumPartitions() == 100
+    assert sorted(r["src_order"] for r in clean.collect()) == list(range(1000))
+
+
 def test_cumulative_gdd_restarts_each_year_and_skips_nulls(spark):
     rows = [(_day(12, 29), 40.0, -87.0, 1.0, 0.0, 50.0, 11.0, 0),
             (_day(12, 30), 40.0, -87.0, 1.0, 0.0, 50.0, None, 1),
