@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from agroweather.functions.dates import day_start_micros, parse_compact_dates
-from agroweather.schemas import FILL_VALUE, KEY, MEASURES, ORDER_COLUMNS, SITE
+from agroweather.operators.cleaning import enough_partitions, with_site_hash
+from agroweather.schemas import FILL_VALUE, KEY, MEASURES, ORDER_COLUMNS, SITE, SITE_HASH
 
 FEED_KEY = [*SITE, "date", "parameter"]
+DAY_HASH = "day_hash"
 
 
 def with_feed_date(feed: DataFrame) -> DataFrame:
@@ -73,9 +75,21 @@ def pivot_feed_daily(feed: DataFrame) -> DataFrame:
     return wide_by_parameter(rows, "avg")
 
 
-def latest_daily(feed: DataFrame) -> DataFrame:
-    """Daily wide table where each measure is its latest revision."""
-    return wide_by_parameter(latest_values(feed), "max")
+def by_day(df: DataFrame, rows: int) -> DataFrame:
+    """Rows dealt by site and date, with the ``day_hash`` that they are dealt by.
+
+    Partitions hold about the same number however many ``rows`` there are, and a site that
+    sends much is spread by its dates. Steps that keep the hash among their keys need no
+    further shuffle.
+    """
+    hashed = with_site_hash(df).withColumn(DAY_HASH, F.xxhash64(SITE_HASH, "date")).drop(SITE_HASH)
+    return hashed.repartition(*enough_partitions(df.sparkSession, rows), DAY_HASH)
+
+
+def latest_daily(feed: DataFrame, rows: int = 0) -> DataFrame:
+    """Daily wide table where each measure is its latest revision, built in partitions for so many ``rows``."""
+    newest = _newest(by_day(_measured(feed), rows), [DAY_HASH, *KEY])
+    return newest.select(*KEY, *[F.col(m).value.alias(m) for m in MEASURES])
 
 
 def newest_readings(feed: DataFrame) -> DataFrame:
@@ -85,9 +99,16 @@ def newest_readings(feed: DataFrame) -> DataFrame:
     the greater struct is the newer record, so they merge in any order, and a
     redelivered record changes nothing (see ``merge_newest``).
     """
+    return _newest(_measured(feed), KEY)
+
+
+def _measured(feed: DataFrame) -> DataFrame:
+    return usable_records(feed).where(F.col("parameter").isin(MEASURES))
+
+
+def _newest(usable: DataFrame, keys: list[str]) -> DataFrame:
     record = F.struct("received_at", "record_id", "value")
-    return usable_records(feed).where(F.col("parameter").isin(MEASURES)).groupBy(*KEY).agg(
-        *[F.max(F.when(F.col("parameter") == m, record)).alias(m) for m in MEASURES])
+    return usable.groupBy(*keys).agg(*[F.max(F.when(F.col("parameter") == m, record)).alias(m) for m in MEASURES])
 
 
 def merge_newest(stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -95,18 +116,21 @@ def merge_newest(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return stored.unionByName(changes).groupBy(*KEY).agg(*[F.max(m).alias(m) for m in MEASURES])
 
 
-def merge_into_daily(target: DataFrame, source_wide: DataFrame) -> DataFrame:
+def merge_into_daily(target: DataFrame, source_wide: DataFrame, rows: int = 0) -> DataFrame:
     """Upsert: source values replace matching target measures; source days the
-    target lacks become new rows.
+    target lacks become new rows. The source has one row per site and date.
 
     Hidden columns of the target, such as its stored order, are kept.
-    One full outer join on the key; ``origin`` is ``daily`` (untouched),
+    Rows of both tables meet in partitions for so many ``rows``; ``origin`` is ``daily`` (untouched),
     ``merged`` (at least one measure replaced) or ``feed`` (new row).
     """
     hidden = [c for c in ORDER_COLUMNS if c in target.columns]
     t = target.select(*KEY, *hidden, *[F.col(m).alias(f"_t_{m}") for m in MEASURES], F.lit(True).alias("_t"))
     s = source_wide.select(*KEY, *[F.col(m).alias(f"_s_{m}") for m in MEASURES], F.lit(True).alias("_s"))
-    j = t.join(s, KEY, "full_outer")
+    day = Window.partitionBy(DAY_HASH, *KEY)
+    j = by_day(t.unionByName(s, allowMissingColumns=True), rows).withColumns({
+        "_known": F.max("_t").over(day), **{c: F.max(c).over(day) for c in s.columns if c not in KEY},
+    }).where(F.col("_t").isNotNull() | F.col("_known").isNull())
     replaced = None
     for m in MEASURES:
         hit = F.col(f"_s_{m}").isNotNull()

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agroweather.operators import feed as ops
-from agroweather.operators.cleaning import clean_daily
+from agroweather.operators.cleaning import by_site, clean_daily, enough_partitions
 from agroweather.operators.features import daily_features
 from agroweather.operators.labels import label_changes, label_days
 from agroweather.plans.common import cleaned, output_dir
 from agroweather.plans.daily import LABELED_COLUMNS
 from agroweather.schemas import DAILY_COLUMNS, ORDER_COLUMNS
 from agroweather.sources.sinks import write_sorted, write_table
-from agroweather.sources.tables import weather_feed
+from agroweather.sources.tables import read_table, weather_feed
 
 MERGED_COLUMNS = [*DAILY_COLUMNS, "origin"]
 
@@ -43,10 +43,18 @@ def merge_feed_into_daily(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Upsert the feed's latest values into the cleaned daily table and publish
     the merged table (``merged`` under ``out_dir``, replaced on rerun)."""
     out = output_dir(spark, "merge_feed_into_daily", out_dir)
-    target = cleaned(spark, data_dir).select(*DAILY_COLUMNS)
-    source = ops.latest_daily(weather_feed(spark, data_dir))
-    merged = ops.merge_into_daily(target, source).select(*MERGED_COLUMNS)
-    return write_sorted(merged, f"{out}/merged", ["latitude", "longitude", "date"])
+    merged = _merged(spark, data_dir, cleaned(spark, data_dir).select(*DAILY_COLUMNS), f"{out}/merged")
+    return merged.select(*MERGED_COLUMNS)
+
+
+def _merged(spark: SparkSession, data_dir: str, daily: DataFrame, path: str) -> DataFrame:
+    """The feed's latest values merged into ``daily``, written in series order, so that rows of
+    one day keep theirs in the next update. The number of partitions follows from the rows."""
+    feed = weather_feed(spark, data_dir)
+    rows = read_table(spark, data_dir, "daily_readings").count() + feed.count()
+    merged = ops.merge_into_daily(daily, ops.latest_daily(feed, rows), rows)
+    order = ["latitude", "longitude", "date", *[c for c in ORDER_COLUMNS if c in daily.columns]]
+    return write_sorted(merged, path, order, partitions=next(iter(enough_partitions(spark, rows)), None))
 
 
 def feed_quality_report(spark: SparkSession, data_dir: str, late_days: int = 7) -> DataFrame:
@@ -79,11 +87,9 @@ def nightly_feed_update(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     out = output_dir(spark, "nightly_feed_update", out_dir)
     daily = cleaned(spark, data_dir)
-    merged = ops.merge_into_daily(daily.select(*DAILY_COLUMNS, *ORDER_COLUMNS),
-                                  ops.latest_daily(weather_feed(spark, data_dir)))
-    # Stored in series order, so that rows of one day keep their order in the next update.
-    merged = write_sorted(merged, f"{out}/merged", ["latitude", "longitude", "date", *ORDER_COLUMNS])
-    built = write_table(daily_features(clean_daily(merged, merged.count())), f"{out}/features")
-    after = write_table(label_days(built).select(*LABELED_COLUMNS), f"{out}/labeled")
+    merged = _merged(spark, data_dir, daily.select(*DAILY_COLUMNS, *ORDER_COLUMNS), f"{out}/merged")
+    rows = merged.count()
+    built = write_table(daily_features(clean_daily(merged, rows)), f"{out}/features")
+    after = write_table(label_days(by_site(built, rows)).select(*LABELED_COLUMNS), f"{out}/labeled")
     before = label_days(daily_features(daily))
-    return write_table(label_changes(before, after), f"{out}/changes")
+    return write_table(label_changes(before, after, rows), f"{out}/changes")

@@ -6,14 +6,18 @@ from pyspark.sql import Column, DataFrame
 
 
 def write_sorted(df: DataFrame, path: str, order: list[str | Column], fmt: str = "parquet",
-                 mode: str = "overwrite") -> DataFrame:
+                 mode: str = "overwrite", partitions: int | None = None) -> DataFrame:
     """Write ``df`` globally sorted by ``order`` and return the written table.
 
+    A task sorts a whole partition, so large tables need more ``partitions`` than the
+    session's setting gives.
+
     The global sort range-partitions the rows, so part files are sorted among
     themselves and within; reading the result back cuts the lineage of the plan
     that produced it.
     """
-    writer = df.orderBy(*order).write.mode(mode)
+    in_order = df.repartitionByRange(partitions, *order).sortWithinPartitions(*order) if partitions else df.orderBy(*order)
+    writer = in_order.write.mode(mode)
     if fmt == "csv":
         writer.option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
         return df.sparkSession.read.schema(df.schema).option("header", True).csv(path)

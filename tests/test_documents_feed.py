@@ -6,6 +6,8 @@ import datetime as dt
 
 from agroweather.operators import documents as docs_ops
 from agroweather.operators import feed as feed_ops
+from agroweather.operators.cleaning import SITE_PARTITION_ROWS
+from agroweather.operators.labels import label_changes
 from agroweather.plans import documents, feed
 from tests.helpers import frame, write_tables
 
@@ -131,3 +133,17 @@ def test_only_whole_documents_are_read_and_bad_values_cost_themselves(spark):
     assert sorted((r.variable, r.value) for r in long if r.doc_id == 2 and r.value is not None) == [
         ("RH2M", -999.0), ("T2M", 1.5)]
     assert len([r for r in long if r.doc_id == 1]) == 3 and len([r for r in long if r.doc_id == 8]) == 2
+
+
+def test_large_tables_are_merged_and_compared_in_more_partitions(spark):
+    rows = 100 * SITE_PARTITION_ROWS
+    day = [(dt.date(2020, 1, d), float(d), 2.0, 1.0, 1.0, 1.0, 1.0) for d in range(1, 29)]
+    daily = spark.createDataFrame(day, "date date, latitude double, longitude double, T2M double, RH2M double, "
+                                       "PRECTOTCORR double, ALLSKY_SFC_SW_DWN double")
+    merged = feed_ops.merge_into_daily(daily, daily.where("latitude > 9"), rows)
+    assert merged.rdd.getNumPartitions() == 100
+    assert {(r.latitude > 9, r.origin) for r in merged.collect()} == {(False, "daily"), (True, "merged")}
+    labels = daily.selectExpr("*", "1 as planting_window", "0 as irrigation_flag")
+    changes = label_changes(labels, labels.where("latitude > 1"), rows)
+    assert changes.rdd.getNumPartitions() == 100
+    assert [tuple(r)[3:] for r in changes.collect()] == [(1, None, 0, None)]
