@@ -2,27 +2,31 @@
 
 from __future__ import annotations
 
-import json
 import os
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import compress, pairwise
+from string import punctuation
 from unicodedata import is_normalized
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Sequences that a task keeps open at once.
 OPEN_SEQUENCES = 1024
-#: Words whose ids a task remembers; the memory starts afresh beyond it.
-REMEMBERED_WORDS = 200_000
+#: Words whose ids a process remembers, about; beyond it, those not met for longest are forgotten.
+REMEMBERED_WORDS = 400_000
+#: Characters that a tokenizer parts from a letter or digit before them.
+MARKS = punctuation.encode()
 #: New words that the tokenizer gets in one call.
 WORDS_AT_ONCE = 500
-#: Documents are tokenised in groups of about this many characters.
-CHARS_AT_ONCE = 1_000_000
+#: Documents are tokenised in groups of about this many bytes.
+BYTES_AT_ONCE = 2_000_000
 
 
 class OpenSequences:
@@ -67,8 +71,8 @@ class WordTokenizer:
 
     For tokenizers that lower case, drop white space, and part letters from everything
     else before they look for tokens in each part's bytes. Then the ids of a text are
-    those of its words in turn, a full stop or comma after a word can be set apart, and a
-    word of lower-case letters needs no cleaning or parting, which take most of the time.
+    those of its words in turn, punctuation after a word can be set apart, and a word of
+    lower-case letters needs no cleaning or parting, which take most of the time.
     ``model`` is the JSON text of a tokenizer file.
     """
 
@@ -77,25 +81,37 @@ class WordTokenizer:
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel
 
-        self.tokenizer, self.known = Tokenizer.from_str(model), {}
-        self.plain = Tokenizer.from_str(json.dumps(json.loads(model) | {"normalizer": None}))
+        self.tokenizer, self.known, self.older = Tokenizer.from_str(model), {}, {}
+        self.plain = Tokenizer(self.tokenizer.model)
         self.plain.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
 
-    def ids(self, texts: list[str | None]) -> list[bytes]:
+    def ids(self, texts: pa.Array) -> list[bytes]:
         """Per text its ids as little-endian unsigned 32-bit numbers."""
-        split = [text.encode().lower().split() if text else [] for text in texts]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {}
-        self._learn({w for words in split for w in words if w not in self.known})
-        coded = [b"".join(map(self.known.__getitem__, words)) for words in split]
-        for row, text in enumerate(texts):
-            if text and "<|" in text:  # may hold the name of a special token, whose case counts
-                coded[row] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        texts = pc.fill_null(texts, "")
+        split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+        words = split.flatten().dictionary_encode()
+        ids = pa.array(self._word_ids(words.dictionary.cast(pa.binary()).to_pylist()), pa.binary())
+        coded = pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(words.indices)), b"").to_pylist()
+        # These may hold the name of a special token, whose case counts.
+        for row in np.flatnonzero(pc.match_substring(texts, "<|").to_numpy(zero_copy_only=False)):
+            whole = self.tokenizer.encode(texts[row].as_py(), add_special_tokens=False)
+            coded[row] = np.array(whole.ids, "<u4").tobytes()
         return coded
 
-    def _learn(self, words: set[bytes]) -> None:
-        ended = {w for w in words if w[-1:] in b".," and w[-2:-1].isalnum()}
-        new = [w for w in {w[:-1] for w in ended} | (words - ended) | {b".", b","} if w not in self.known]
+    def _word_ids(self, words: list[bytes]) -> list[bytes]:
+        if len(self.known) > REMEMBERED_WORDS // 2:
+            self.known, self.older = {}, self.known
+        found = list(map(self.known.get, words))
+        new = [w for w, ids in zip(words, found, strict=True) if ids is None]
+        self.known.update((w, self.older[w]) for w in new if w in self.older)
+        self._learn([w for w in new if w not in self.older])
+        return [self.known[w] if ids is None else ids for w, ids in zip(words, found, strict=True)]
+
+    def _learn(self, words: list[bytes]) -> None:
+        stems = [w.rstrip(MARKS) for w in words]
+        ended = [(w, s) for w, s in zip(words, stems, strict=True) if len(s) < len(w) and s[-1:].isalnum()]
+        parts = {s for _, s in ended} | {w[len(s):] for w, s in ended} | set(words).difference(w for w, _ in ended)
+        new = [w for w in parts if w not in self.known]
         texts = [w.decode() for w in new]
         simple = [t.isalpha() and t.islower() and is_normalized("NFC", t) for t in texts]
         for tokenizer, chosen in ((self.plain, simple), (self.tokenizer, [not s for s in simple])):
@@ -106,7 +122,13 @@ class WordTokenizer:
                 ids = np.array(coded.ids, "<u4").tobytes()
                 ends = (4 * np.searchsorted(np.array(coded.word_ids), np.arange(len(some) + 1))).tolist()
                 self.known.update(zip(some, (ids[a:b] for a, b in pairwise(ends)), strict=True))
-        self.known.update({w: self.known[w[:-1]] + self.known[w[-1:]] for w in ended})
+        self.known.update((w, self.known[s] + self.known[w[len(s):]]) for w, s in ended)
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(model: str) -> WordTokenizer:
+    """The tokenizer of this process, so that a task knows the words that earlier ones have learned."""
+    return WordTokenizer(model)
 
 
 def pack_documents(docs: DataFrame, model: str, id_column: str = "doc_id", text_column: str = "text",
@@ -127,21 +149,24 @@ def pack_documents(docs: DataFrame, model: str, id_column: str = "doc_id", text_
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = WordTokenizer(shared.value)
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = word_tokenizer(shared.value)
         bins = OpenSequences(length, most_open, TaskContext.get().partitionId() << 36)
         for batch in batches:
-            sizes = batch["text"].str.len().fillna(0).cumsum() // CHARS_AT_ONCE
-            for _, part in batch.groupby(sizes, sort=False):
-                yield _pieces(part["id"], tokenizer.ids(part["text"].tolist()), bins, length, end_id)
+            sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy()
+            groups = np.cumsum(sizes, dtype=int) // BYTES_AT_ONCE
+            starts = np.flatnonzero(np.diff(groups, prepend=-1)).tolist()
+            for start, end in pairwise([*starts, len(batch)]):
+                part = batch.slice(start, end - start)
+                yield _pieces(part.column("id"), tokenizer.ids(part.column("text")), bins, length, end_id)
 
     schema = (f"id {docs.schema[id_column].dataType.simpleString()}, piece int, start long, length long, "
               "token_ids binary, sequence_id long, offset long")
     named = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    return named.mapInPandas(packed, schema).withColumnRenamed("id", id_column)
+    return named.mapInArrow(packed, schema).withColumnRenamed("id", id_column)
 
 
-def _pieces(ids: pd.Series, coded: list[bytes], bins: OpenSequences, length: int, end_id: int) -> pd.DataFrame:
+def _pieces(ids: pa.Array, coded: list[bytes], bins: OpenSequences, length: int, end_id: int) -> pa.RecordBatch:
     end, rows, owners = np.array([end_id], "<u4").tobytes(), [], []
     for row, tokens in enumerate(coded):
         tokens += end
@@ -149,6 +174,7 @@ def _pieces(ids: pd.Series, coded: list[bytes], bins: OpenSequences, length: int
             part = tokens[at:at + 4 * length]
             rows.append((piece, at // 4, len(part) // 4, part, *bins.place(len(part) // 4)))
             owners.append(row)
-    out = pd.DataFrame(rows, columns=["piece", "start", "length", "token_ids", "sequence_id", "offset"])
-    out.insert(0, "id", ids.iloc[owners].array)
-    return out
+    types = [pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64()]
+    columns = [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), types, strict=True)]
+    return pa.RecordBatch.from_arrays([ids.take(pa.array(owners)), *columns],
+                                      ["id", "piece", "start", "length", "token_ids", "sequence_id", "offset"])

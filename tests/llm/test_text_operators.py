@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -271,6 +272,24 @@ def test_packing_keeps_every_token(docs):
         assert sum(n for _, n in parts) <= 256
 
 
+def test_words_are_learned_once_and_give_the_ids_of_the_whole_text(monkeypatch):
+    with open(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json") as file:
+        model = file.read()
+    texts = ["Rain, rain!! (Don't) stop... now.", "caf\u00e9! CAF\u00c9? \u0130. \u0958, e\u0301; a_b__ x'. 'll' 12%", "", None,
+             " \t rain\x0b\x0cNOW.\x1c\u00a0stop\u3000, <|ENDOFTEXT|> <|endoftext|>. ..", "\u00b2. \u00aa! \u00df?? \ud55c, \U0001f600!"]
+    whole = packing.WordTokenizer(model).tokenizer
+    expected = [np.array(whole.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    words = packing.word_tokenizer(model)
+    assert words.ids(pa.array(texts)) == expected
+    again = packing.word_tokenizer(model)
+    monkeypatch.setattr(again, "_learn", lambda new: new and pytest.fail(f"learned again: {new}"))
+    assert again.ids(pa.array(texts)) == expected
+    monkeypatch.undo()
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 6)
+    for text, ids in [*zip(texts, expected, strict=True)] * 3:
+        assert again.ids(pa.array([text], pa.string())) == [ids]
+
+
 def test_best_fit_takes_the_fullest_that_fits():
     bins = packing.OpenSequences(10, 2)
     assert [bins.place(n)[0] for n in (6, 7, 3, 4, 9, 8)] == [0, 1, 1, 0, 2, 3]
